@@ -27,14 +27,16 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class LandingZone:
     """Tables of one landing-zone snapshot, read from a folder of Parquet tables."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None, *, objects: DataFrame | None = None,
+                 job_configs: DataFrame | None = None):
         self.spark = spark
         self.folder = folder
         ship_package(spark)
-        self.objects = _table(spark, folder, "landing_objects")
-        self.job_configs = _table(spark, folder, "job_configs")
-        self.job_runs = _table(spark, folder, "job_runs")
-        self.catalog_columns = _table(spark, folder, "catalog_columns")
+        self.objects = objects if objects is not None else _table(spark, folder, "landing_objects")
+        self.job_configs = job_configs if job_configs is not None else _table(spark, folder, "job_configs")
+        if folder is not None:
+            self.job_runs = _table(spark, folder, "job_runs")
+            self.catalog_columns = _table(spark, folder, "catalog_columns")
 
     # -- listing -------------------------------------------------------------
 
