@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
-from quarry.functions.jsonrecords import parse_body
+from quarry.functions.jsonrecords import read_body
 
 MEMBER = StructType([
     StructField("key", StringType()),
@@ -57,6 +57,9 @@ _A_FIELDS = [
     ("records", pa.list_(_A_RECORD)), ("bad_lines", pa.list_(_A_BAD)),
 ]
 
+# Members most reports need; counts and checks still see every member.
+ID_NAME = ("id", "name")
+
 # Bodies can reach megabytes, so Arrow batches are cut by row count as well as by
 # what Spark sends; this bounds the Python worker's memory per batch.
 ROWS_PER_SLICE = 64
@@ -66,42 +69,81 @@ def _clean(value):
     """Replace lone surrogates (from escapes like \\ud800) that UTF-8 cannot hold."""
     if isinstance(value, str):
         return value.encode("utf-8", "surrogatepass").decode("utf-8", "replace")
-    if isinstance(value, list):
-        return [_clean(v) for v in value]
-    if isinstance(value, dict):
-        return {k: _clean(v) for k, v in value.items()}
     return value
 
 
-def _columns(results):
-    return [pa.array([r[name] for r in results], type=t) for name, t in _A_FIELDS]
-
+def _strings(values: list) -> pa.Array:
+    try:
+        return pa.array(values, pa.string())
+    except (pa.ArrowInvalid, UnicodeEncodeError):
+        return pa.array([_clean(v) for v in values], pa.string())
+
+
+def _columns(results) -> list[pa.Array]:
+    """Arrow columns of parse results, built from flat lists and offsets."""
+    ok, reason, detected = [], [], []
+    rec_offsets, positions, n_fields, texts = [0], [], [], []
+    mem_offsets, mcols = [0], ([], [], [], [], [])
+    bad_offsets, bad_numbers, bad_lines = [0], [], []
+    for body_ok, why, found, records, bad in results:
+        ok.append(body_ok)
+        reason.append(why)
+        detected.append(found)
+        for position, n, record, members in records:
+            positions.append(position)
+            n_fields.append(n)
+            texts.append(record)
+            for m in members:
+                for col, v in zip(mcols, m):
+                    col.append(v)
+            mem_offsets.append(len(mcols[0]))
+        rec_offsets.append(len(positions))
+        for number, line in bad:
+            bad_numbers.append(number)
+            bad_lines.append(line)
+        bad_offsets.append(len(bad_numbers))
+    member = pa.StructArray.from_arrays([_strings(c) for c in mcols], fields=list(_A_MEMBER))
+    members = pa.ListArray.from_arrays(pa.array(mem_offsets, pa.int32()), member)
+    record = pa.StructArray.from_arrays(
+        [pa.array(positions, pa.int64()), pa.array(n_fields, pa.int32()), _strings(texts), members],
+        fields=list(_A_RECORD))
+    bad_struct = pa.StructArray.from_arrays(
+        [pa.array(bad_numbers, pa.int64()), _strings(bad_lines)], fields=list(_A_BAD))
+    return [
+        pa.array(ok, pa.bool_()), _strings(reason), _strings(detected),
+        pa.ListArray.from_arrays(pa.array(rec_offsets, pa.int32()), record),
+        pa.ListArray.from_arrays(pa.array(bad_offsets, pa.int32()), bad_struct),
+    ]
+
+
+def _parser(keep: list[str], with_types: bool, with_record: bool, fields):
+    wanted = frozenset(fields) if fields is not None else None
 
-def _parser(keep: list[str], with_types: bool, with_record: bool):
     def run(batches):
         for big in batches:
             for offset in range(0, big.num_rows, ROWS_PER_SLICE):
                 batch = big.slice(offset, ROWS_PER_SLICE)
                 bodies = batch.column("body").to_pylist()
                 layouts = batch.column("multiline").to_pylist()
-                results = [
-                    parse_body(b, bool(m), with_types, with_record) for b, m in zip(bodies, layouts)
-                ]
-                try:
-                    parsed = _columns(results)
-                except (pa.ArrowInvalid, UnicodeEncodeError):
-                    parsed = _columns(_clean(results))
+                results = [read_body(b, bool(m), with_types, with_record, wanted)
+                           for b, m in zip(bodies, layouts)]
                 kept = [batch.column(name) for name in keep]
-                yield pa.RecordBatch.from_arrays(kept + parsed, names=keep + [n for n, _ in _A_FIELDS])
+                yield pa.RecordBatch.from_arrays(kept + _columns(results),
+                                                 names=keep + [n for n, _ in _A_FIELDS])
     return run
 
 
-def parse_objects(df: DataFrame, *, with_types: bool = False, with_record: bool = False) -> DataFrame:
-    """Parse ``body`` under ``multiline``; every other column passes through."""
+def parse_objects(df: DataFrame, *, with_types: bool = False, with_record: bool = False,
+                  fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Parse ``body`` under ``multiline``; every other column passes through.
+
+    ``fields`` (lower-cased names) limits the members kept per record; counts,
+    validity and duplicate checks always see every member.
+    """
     keep_fields = [f for f in df.schema.fields if f.name != "body"]
     schema = StructType(keep_fields + PARSE_FIELDS)
     keep = [f.name for f in keep_fields]
-    return df.mapInArrow(_parser(keep, with_types, with_record), schema)
+    return df.mapInArrow(_parser(keep, with_types, with_record, fields), schema)
 
 
 def explode_records(parsed: DataFrame) -> DataFrame:

@@ -12,19 +12,22 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from quarry.functions.jsonrecords import decode_type, leaf_types, merge_types
 from quarry.functions.text import CONTROL, OUTER_SPACE, beyond_double_precision, not_nfc
-from quarry.operators.records import kind, member, text
+from quarry.operators.records import ID_NAME, kind, member, text
 from quarry.sources.landing import LandingZone
 
 PARSE_KEYS = ["job_name", "multiline", "object_id", "object_key"]
 
 
 def current_records(lz: LandingZone, **options) -> DataFrame:
-    """Well-formed records of the current version of each job's read objects."""
+    """Well-formed records of the current version of each job's read objects
+    (members id and name unless ``fields`` says otherwise)."""
+    options.setdefault("fields", ID_NAME)
     return lz.records(lz.current_read.select(*PARSE_KEYS, "listed_at"), **options)
 
 
 def current_parsed(lz: LandingZone) -> DataFrame:
-    return lz.parsed(lz.current_read.select(*PARSE_KEYS, "size_bytes", "content_type"))
+    """Body-level parse of current read objects: verdicts, record and bad-line lists."""
+    return lz.parsed(lz.current_read.select(*PARSE_KEYS, "size_bytes", "content_type"), fields=())
 
 
 def _all_jobs(lz: LandingZone, per_job: DataFrame, zero_columns: list[str]) -> DataFrame:
@@ -38,7 +41,7 @@ def json_scan_multiline(spark: SparkSession, folder: str) -> DataFrame:
     """Multi-line jobs: one row per record of each current object."""
     lz = LandingZone(spark, folder)
     cur = lz.current_read.where("multiline").select(*PARSE_KEYS)
-    return lz.records(cur).select(
+    return lz.records(cur, fields=ID_NAME).select(
         "job_name", "object_key", "position", "n_fields",
         text("id").alias("id"), text("name").alias("name"))
 
@@ -47,7 +50,7 @@ def json_scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines jobs: one row per well-formed line of each current object."""
     lz = LandingZone(spark, folder)
     cur = lz.current_read.where(~F.col("multiline")).select(*PARSE_KEYS)
-    return lz.records(cur).select(
+    return lz.records(cur, fields=ID_NAME).select(
         "job_name", "object_key", F.col("position").alias("line_number"), "n_fields",
         text("id").alias("id"), text("name").alias("name"))
 
@@ -106,15 +109,15 @@ def _members(lz: LandingZone, **options) -> DataFrame:
 def field_type_census(spark: SparkSession, folder: str) -> DataFrame:
     """Per job, top-level field and JSON kind: how many records carry it."""
     lz = LandingZone(spark, folder)
-    return _members(lz).groupBy("job_name", F.col("m.field").alias("field"),
-                                F.col("m.kind").alias("kind")).agg(
+    return _members(lz, fields=None).groupBy("job_name", F.col("m.field").alias("field"),
+                                             F.col("m.kind").alias("kind")).agg(
         F.count(F.lit(1)).alias("n_records"))
 
 
 def mixed_type_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level fields whose non-null values take two or more JSON kinds."""
     lz = LandingZone(spark, folder)
-    census = _members(lz).groupBy("job_name", F.col("m.field").alias("field"),
+    census = _members(lz, fields=None).groupBy("job_name", F.col("m.field").alias("field"),
                                   F.col("m.kind").alias("kind")).agg(F.count(F.lit(1)).alias("n"))
     non_null = F.col("kind") != "null"
     out = census.groupBy("job_name", "field").agg(
@@ -180,7 +183,8 @@ def nested_fields_flatten(spark: SparkSession, folder: str) -> DataFrame:
     accounts = lz.current_read.join(
         lz.jobs.where(F.col("src_prefix").endswith("raw/accounts/")).select("job_name"), "job_name",
         "left_semi")
-    recs = lz.records(accounts.select(*PARSE_KEYS))
+    recs = lz.records(accounts.select(*PARSE_KEYS),
+                      fields=("id", "name", "balance", "profile", "tags", "updated_at"))
     profile = F.when(kind("profile") == "object", F.try_parse_json(text("profile")))
     nation = F.variant_get(profile, "$.nation", "variant")
     segment = F.variant_get(profile, "$.segment", "variant")
@@ -224,7 +228,7 @@ def malformed_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every malformed line of lines jobs, the rest of each file kept."""
     lz = LandingZone(spark, folder)
     cur = lz.current_read.where(~F.col("multiline")).select(*PARSE_KEYS)
-    bad = lz.parsed(cur).select("job_name", "object_key", F.explode("bad_lines").alias("b"))
+    bad = lz.parsed(cur, fields=()).select("job_name", "object_key", F.explode("bad_lines").alias("b"))
     return bad.select("job_name", "object_key", "b.line_number", "b.line")
 
 
@@ -247,7 +251,7 @@ def largest_objects_topk(spark: SparkSession, folder: str, k: int = 10) -> DataF
     w = Window.partitionBy("job_name").orderBy(F.col("size_bytes").desc(), F.col("object_key"))
     top = lz.current_read.select(*PARSE_KEYS, "size_bytes").withColumn(
         "rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    parsed = lz.parsed(top)
+    parsed = lz.parsed(top, few=True, fields=())
     return parsed.select(
         "job_name", F.col("rank").cast("int").alias("rank"), "object_key", "size_bytes",
         F.size("records").cast("long").alias("n_records"))
@@ -300,5 +304,25 @@ def schema_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _members_typed(lz: LandingZone) -> DataFrame:
-    recs = current_records(lz, with_types=True)
+    recs = current_records(lz, with_types=True, fields=None)
     return recs.select("job_name", F.explode("members").alias("m"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+JSON_SCAN_RECURSIVE_SQL = """
+WITH j AS (
+  SELECT job_name,
+         split_part(substr(source_path, strpos(source_path, '://') + 3), '/', 1) AS src_bucket,
+         substr(substr(source_path, strpos(source_path, '://') + 3),
+                strpos(substr(source_path, strpos(source_path, '://') + 3), '/') + 1) AS src_prefix
+  FROM job_configs),
+v AS (SELECT DISTINCT object_id, bucket, object_key, is_delete_marker, listed_at, size_bytes FROM landing_objects),
+cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY bucket, object_key ORDER BY listed_at DESC, object_id DESC) AS rn
+    FROM v) WHERE rn = 1 AND NOT is_delete_marker)
+SELECT j.job_name, cur.object_key, cur.object_id, cur.size_bytes
+FROM cur JOIN j ON cur.bucket = j.src_bucket AND starts_with(cur.object_key, j.src_prefix)
+WHERE NOT regexp_matches(substr(cur.object_key, length(j.src_prefix) + 1), '(^|/)[_.]')
+"""

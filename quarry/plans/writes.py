@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quarry.operators.records import explode_records, text
+from quarry.operators.records import ID_NAME, text
 from quarry.plans.records import PARSE_KEYS
 from quarry.plans.runs import ingest_assignment
 from quarry.plans.tables import load_declared, load_jobs
@@ -29,7 +29,7 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 def _staged_rows(lz: LandingZone, run_root: str) -> DataFrame:
     """Current records as (job_name, object_key, position, id, name, ingest_date), staged once."""
-    recs = lz.records(lz.current_read.select(*PARSE_KEYS, "listed_at"))
+    recs = lz.records(lz.current_read.select(*PARSE_KEYS, "listed_at"), fields=ID_NAME)
     rows = recs.select("job_name", "object_key", "position", text("id").alias("id"),
                        text("name").alias("name"),
                        F.date_format("listed_at", "yyyy-MM-dd").alias("ingest_date"))
@@ -191,7 +191,7 @@ def small_file_compaction(spark: SparkSession, folder: str,
     lz = LandingZone(spark, folder)
     run = new_run_folder(spark, "compact")
     taken = ingest_assignment(lz).where(F.col("run_id").isNotNull())
-    recs = lz.records(taken.select(*PARSE_KEYS, "run_id"))
+    recs = lz.records(taken.select(*PARSE_KEYS, "run_id"), fields=ID_NAME)
     staged_path = f"{run}/staged/ingest"
     recs.select(text("id").alias("id"), text("name").alias("name"),
                 F.col("run_id").alias("ingest_run"), "job_name").write.mode("overwrite").partitionBy(

@@ -55,7 +55,7 @@ def register_table(spark: SparkSession, database: str, table: str, columns: list
         db_sql += f" LOCATION {sql_string(database_location)}"
     spark.sql(db_sql)
     name = table_name(database, table)
-    if spark.catalog.tableExists(table, database):
+    if spark.catalog.tableExists(table_name(database, table)):
         kind = spark.catalog.getTable(name).tableType
         if kind != "EXTERNAL":
             raise ValueError(f"{database}.{table} exists as a {kind} table; not replacing it")

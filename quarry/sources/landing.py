@@ -115,12 +115,38 @@ class LandingZone:
 
     # -- bodies --------------------------------------------------------------
 
+    @cached_property
+    def objects_keyed(self) -> DataFrame:
+        """The listing with each row's file and row index, a stable identity of a copy."""
+        return self.objects.select(
+            "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+    @cached_property
+    def canonical_copy(self) -> DataFrame:
+        """(object_id, _file, _row): the one listing copy whose body stands for the version."""
+        first = self.objects_keyed.groupBy("object_id").agg(F.min(F.struct("_file", "_row")).alias("c"))
+        return first.select("object_id", F.col("c._file").alias("_file"), F.col("c._row").alias("_row"))
+
+    def _wanted(self, versions: DataFrame) -> DataFrame:
+        return versions.join(self.canonical_copy, "object_id")
+
     def with_bodies(self, versions: DataFrame) -> DataFrame:
-        """Attach ``body`` to selected versions by object_id (listing copies once)."""
-        bodies = self.objects.select("object_id", "body").join(
-            versions.select("object_id").distinct(), "object_id", "left_semi"
-        ).dropDuplicates(["object_id"])
-        return versions.join(bodies, "object_id")
+        """Attach ``body`` to a few selected versions (one listing copy each)."""
+        bodies = self.objects_keyed.select("object_id", "_file", "_row", "body")
+        return bodies.join(self._wanted(versions), ["object_id", "_file", "_row"]).drop("_file", "_row")
+
+    @cached_property
+    def readable(self) -> DataFrame:
+        """Every version a job reads, with its body, straight from the scan (no shuffle)."""
+        return self._matched(self.objects_keyed, hidden=False).where(~F.col("is_delete_marker")).select(
+            "job_name", "multiline", "object_id", "_file", "_row", "body")
+
+    def _spread(self, df: DataFrame) -> DataFrame:
+        """Parse work spread over the cluster when the listing has fewer files than cores."""
+        cores = self.spark.sparkContext.defaultParallelism
+        if len(self.objects.inputFiles()) < cores:
+            return df.repartition(cores * 2)
+        return df
 
     # -- runs ----------------------------------------------------------------
 
@@ -131,12 +157,20 @@ class LandingZone:
 
     # -- records -------------------------------------------------------------
 
-    def parsed(self, versions: DataFrame, *, with_types: bool = False,
-               with_record: bool = False) -> DataFrame:
-        """Parse the bodies of selected job versions (needs job_name, multiline, object_id)."""
+    def parsed(self, versions: DataFrame, *, few: bool = False, **options) -> DataFrame:
+        """Parse the bodies of selected job versions (needs job_name, multiline, object_id).
+
+        Bodies are parsed where they are scanned and only the parse output, not the
+        bodies, is joined to the selection.  ``few=True`` fetches the bodies of a
+        small selection (such as a top-k) first and parses only those.
+        ``options`` go to :func:`quarry.operators.records.parse_objects`.
+        """
         from quarry.operators.records import parse_objects
-        return parse_objects(self.with_bodies(versions), with_types=with_types,
-                             with_record=with_record)
+        if few:
+            return parse_objects(self._spread(self.with_bodies(versions)), **options)
+        every = parse_objects(self._spread(self.readable), **options).drop("multiline")
+        return every.join(self._wanted(versions), ["job_name", "object_id", "_file", "_row"]).drop(
+            "_file", "_row")
 
     def records(self, versions: DataFrame, **options) -> DataFrame:
         """One row per well-formed record of the selected job versions."""
