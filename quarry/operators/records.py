@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
-from quarry.functions.jsonrecords import read_body
+from quarry.functions.jsonrecords import SCALAR_TYPES, read_body
 
 MEMBER = StructType([
     StructField("key", StringType()),
@@ -163,6 +163,13 @@ def text(field: str) -> Column:
     return member(field).getField("text")
 
 
+def member_type(m: Column) -> Column:
+    """Encoded type tree of a member: built in the parse for objects and arrays,
+    looked up from the kind for scalars."""
+    scalar = F.create_map(*[x for k, v in SCALAR_TYPES.items() for x in (F.lit(k), F.lit(v))])
+    return F.coalesce(m.getField("dtype"), scalar[m.getField("kind")])
+
+
 def kind(field: str) -> Column:
     """JSON kind of a field; null when absent."""
     return member(field).getField("kind")

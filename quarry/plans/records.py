@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from quarry.functions.jsonrecords import decode_type, leaf_types, merge_types
 from quarry.functions.text import CONTROL, OUTER_SPACE, beyond_double_precision, not_nfc
-from quarry.operators.records import ID_NAME, kind, member, text
+from quarry.operators.records import ID_NAME, kind, member, member_type, text
 from quarry.sources.landing import LandingZone
 
 PARSE_KEYS = ["job_name", "multiline", "object_id", "object_key"]
@@ -298,7 +298,7 @@ def schema_report(spark: SparkSession, folder: str) -> DataFrame:
     merge sees a bounded set however many records share a shape.
     """
     lz = LandingZone(spark, folder)
-    types = _members_typed(lz).select("job_name", "m.field", "m.dtype").distinct()
+    types = _members_typed(lz).select("job_name", "m.field", member_type(F.col("m")).alias("dtype")).distinct()
     return types.groupBy("job_name").applyInPandas(
         _merge_leaves, "job_name string, path string, data_type string")
 

@@ -117,35 +117,35 @@ class LandingZone:
 
     @cached_property
     def objects_keyed(self) -> DataFrame:
-        """The listing with each row's file and row index, a stable identity of a copy."""
+        """The listing with ``_copy``, a 64-bit hash of the row's file and row index
+        that tells apart the listing's repeated copies of one version."""
         return self.objects.select(
-            "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+            "*", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("_copy"))
 
     @cached_property
     def canonical_copy(self) -> DataFrame:
-        """(object_id, _file, _row): the one listing copy whose body stands for the version."""
-        first = self.objects_keyed.groupBy("object_id").agg(F.min(F.struct("_file", "_row")).alias("c"))
-        return first.select("object_id", F.col("c._file").alias("_file"), F.col("c._row").alias("_row"))
+        """(object_id, _copy): the one listing copy whose body stands for the version."""
+        return self.objects_keyed.groupBy("object_id").agg(F.min("_copy").alias("_copy"))
 
     def _wanted(self, versions: DataFrame) -> DataFrame:
         return versions.join(self.canonical_copy, "object_id")
 
     def with_bodies(self, versions: DataFrame) -> DataFrame:
         """Attach ``body`` to a few selected versions (one listing copy each)."""
-        bodies = self.objects_keyed.select("object_id", "_file", "_row", "body")
-        return bodies.join(self._wanted(versions), ["object_id", "_file", "_row"]).drop("_file", "_row")
+        bodies = self.objects_keyed.select("object_id", "_copy", "body")
+        return bodies.join(self._wanted(versions), ["object_id", "_copy"]).drop("_copy")
 
     @cached_property
     def readable(self) -> DataFrame:
         """Every version a job reads, with its body, straight from the scan (no shuffle)."""
         return self._matched(self.objects_keyed, hidden=False).where(~F.col("is_delete_marker")).select(
-            "job_name", "multiline", "object_id", "_file", "_row", "body")
+            "job_name", "multiline", "object_id", "_copy", "body")
 
     def _spread(self, df: DataFrame) -> DataFrame:
         """Parse work spread over the cluster when the listing has fewer files than cores."""
         cores = self.spark.sparkContext.defaultParallelism
         if len(self.objects.inputFiles()) < cores:
-            return df.repartition(cores * 2)
+            return df.repartition(cores * 2, "object_id")
         return df
 
     # -- runs ----------------------------------------------------------------
@@ -168,9 +168,11 @@ class LandingZone:
         from quarry.operators.records import parse_objects
         if few:
             return parse_objects(self._spread(self.with_bodies(versions)), **options)
-        every = parse_objects(self._spread(self.readable), **options).drop("multiline")
-        return every.join(self._wanted(versions), ["job_name", "object_id", "_file", "_row"]).drop(
-            "_file", "_row")
+        # Only the jobs the selection names are parsed (a job-sized broadcast).
+        jobs = F.broadcast(versions.select("job_name").distinct())
+        scanned = self.readable.join(jobs, "job_name", "left_semi")
+        every = parse_objects(self._spread(scanned), **options).drop("multiline")
+        return every.join(self._wanted(versions), ["job_name", "object_id", "_copy"]).drop("_copy")
 
     def records(self, versions: DataFrame, **options) -> DataFrame:
         """One row per well-formed record of the selected job versions."""
