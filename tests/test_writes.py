@@ -1,6 +1,5 @@
 """Write paths: codecs in footers, appends, day partitions, backfill and compaction."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
