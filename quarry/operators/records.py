@@ -60,9 +60,10 @@ _A_FIELDS = [
 # Members most reports need; counts and checks still see every member.
 ID_NAME = ("id", "name")
 
-# Bodies can reach megabytes, so Arrow batches are cut by row count as well as by
-# what Spark sends; this bounds the Python worker's memory per batch.
+# Bodies can reach megabytes: batches from Spark are capped in bytes, and each is
+# parsed in slices of rows, which bounds the Python worker's memory.
 ROWS_PER_SLICE = 64
+ARROW_BATCH_BYTES = 64 * 1024 * 1024
 
 
 def _clean(value):
@@ -133,6 +134,23 @@ def _parser(keep: list[str], with_types: bool, with_record: bool, fields):
     return run
 
 
+def bound_arrow_batches(spark, limit: int = ARROW_BATCH_BYTES) -> None:
+    """Cap the bytes of Arrow batches sent to Python workers at ``limit``.
+
+    Batches are otherwise cut only by row count (10,000 rows by default), which
+    with megabyte bodies would put gigabytes into one worker.  The setting is a
+    session one; a smaller value already set is kept.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    current = spark.conf.get(key, None)
+    try:
+        too_big = current is None or int(current) > limit
+    except ValueError:
+        too_big = True
+    if too_big:
+        spark.conf.set(key, str(limit))
+
+
 def parse_objects(df: DataFrame, *, with_types: bool = False, with_record: bool = False,
                   fields: tuple[str, ...] | None = None) -> DataFrame:
     """Parse ``body`` under ``multiline``; every other column passes through.
@@ -140,6 +158,7 @@ def parse_objects(df: DataFrame, *, with_types: bool = False, with_record: bool
     ``fields`` (lower-cased names) limits the members kept per record; counts,
     validity and duplicate checks always see every member.
     """
+    bound_arrow_batches(df.sparkSession)
     keep_fields = [f for f in df.schema.fields if f.name != "body"]
     schema = StructType(keep_fields + PARSE_FIELDS)
     keep = [f.name for f in keep_fields]

@@ -19,6 +19,7 @@ from quarry.session import new_run_folder
 from quarry.sinks.tables import Column, register_table, sync_table, write_parquet
 from quarry.sources.files import json_files
 
+
 @dataclass
 class FilesRun:
     table: str

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -19,7 +20,7 @@ from quarry.plans.tables import load_declared, load_jobs
 from quarry.session import located, new_run_folder
 from quarry.sinks.files import file_sizes, footer_codecs, partition_value
 from quarry.sinks.tables import (
-    CODECS, Column, register_table, sql_string, sync_table, write_parquet,
+    CODECS, Column, quote, register_table, sql_string, sync_table, write_parquet,
 )
 from quarry.sources.landing import LandingZone
 
@@ -201,15 +202,18 @@ def small_file_compaction(spark: SparkSession, folder: str,
     runs_per_job = {r.job_name: r.n for r in lz.succeeded_runs.groupBy("job_name").agg(
         F.count(F.lit(1)).alias("n")).collect()}
     columns = [Column("id", "string"), Column("name", "string"), Column("ingest_run", "bigint")]
-    outputs = []
-    for job in load_jobs(lz):
+    jobs = load_jobs(lz)
+    for database in sorted({j.database for j in jobs}):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)} "
+                  f"LOCATION {sql_string(f'{run}/warehouse/{database}.db')}")
+
+    def compact(job) -> DataFrame:
         location = located(job.target_path, f"{run}/data")
         rows = staged.where(F.col("job_name") == job.job_name).select("id", "name", "ingest_run")
         # One file per successful run: the layout an append per run leaves behind.
         rows.repartition(max(1, runs_per_job.get(job.job_name, 1)), "ingest_run").write.mode(
             "append").option("compression", CODECS[job.compression]).parquet(location)
-        name = register_table(spark, job.database, job.target_table, columns, location,
-                              database_location=f"{run}/warehouse/{job.database}.db")
+        name = register_table(spark, job.database, job.target_table, columns, location)
         sync_table(spark, name)
         n_bytes = file_sizes(spark, location).agg(F.sum("length")).collect()[0][0] or 0
         n_files = max(1, math.ceil(n_bytes / target_file_bytes))
@@ -218,7 +222,11 @@ def small_file_compaction(spark: SparkSession, folder: str,
             "compression", CODECS[job.compression]).parquet(compacted)
         spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(compacted)}")
         sync_table(spark, name)
-        outputs.append(spark.table(name).select(F.lit(job.job_name).alias("job_name"), "id", "name"))
+        return spark.table(name).select(F.lit(job.job_name).alias("job_name"), "id", "name")
+
+    # Jobs' tables are independent; their compactions run concurrently.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(jobs), 8))) as pool:
+        outputs = list(pool.map(compact, jobs))
     out = outputs[0]
     for o in outputs[1:]:
         out = out.unionByName(o)
