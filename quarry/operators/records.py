@@ -60,10 +60,10 @@ _A_FIELDS = [
 # Members most reports need; counts and checks still see every member.
 ID_NAME = ("id", "name")
 
-# Bodies can reach megabytes: batches from Spark are capped in bytes, and each is
-# parsed in slices of rows, which bounds the Python worker's memory.
+# Bodies can reach megabytes: batches from Spark are capped in rows, and each is
+# parsed in slices, which bounds the Python worker's memory.
 ROWS_PER_SLICE = 64
-ARROW_BATCH_BYTES = 64 * 1024 * 1024
+ARROW_BATCH_ROWS = 256
 
 
 def _clean(value):
@@ -134,17 +134,17 @@ def _parser(keep: list[str], with_types: bool, with_record: bool, fields):
     return run
 
 
-def bound_arrow_batches(spark, limit: int = ARROW_BATCH_BYTES) -> None:
-    """Cap the bytes of Arrow batches sent to Python workers at ``limit``.
+def bound_arrow_batches(spark, limit: int = ARROW_BATCH_ROWS) -> None:
+    """Cap the rows of Arrow batches sent to Python workers at ``limit``.
 
-    Batches are otherwise cut only by row count (10,000 rows by default), which
-    with megabyte bodies would put gigabytes into one worker.  The setting is a
-    session one; a smaller value already set is kept.
+    The default of 10,000 rows per batch would put gigabytes into one worker when
+    bodies reach a megabyte.  The setting is a session one; a smaller value already
+    set is kept.  (A byte cap, ``maxBytesPerBatch``, measured markedly slower.)
     """
-    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     current = spark.conf.get(key, None)
     try:
-        too_big = current is None or int(current) > limit
+        too_big = current is None or int(current) <= 0 or int(current) > limit
     except ValueError:
         too_big = True
     if too_big:
