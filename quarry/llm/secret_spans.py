@@ -92,7 +92,7 @@ def _begins(t: Tokens) -> np.ndarray:
     return begins
 
 
-def train_tagger(docs: DataFrame, *, sample: int = 4000, longest: int = 20_000, around: int = 40) -> ChainCRF:
+def train_tagger(docs: DataFrame, *, sample: int = 2500, longest: int = 6000, around: int = 40) -> ChainCRF:
     """Fit the tagger on pattern matches in ``sample`` documents.
 
     The sample is fixed by a hash of the text among those of at most ``longest``

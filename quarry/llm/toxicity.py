@@ -84,14 +84,17 @@ def _toxic_units(words: np.ndarray, contexts: np.ndarray, toxic: np.ndarray) ->
 
 
 def _evidence(t: Tokens, toxic: np.ndarray) -> np.ndarray:
-    """Per document: largest token marginal, and log of one plus the expected toxic tokens."""
+    """Per document: largest token marginal, and log of one plus the toxic tokens.
+
+    Squared marginals keep the many small ones of a long clean text from adding up.
+    """
     n = len(t.first) - 1
     most = np.zeros(n)
     np.maximum.at(most, t.doc, toxic)
-    return np.stack([most, np.log1p(np.bincount(t.doc, toxic, n))], 1)
+    return np.stack([most, np.log1p(np.bincount(t.doc, toxic ** 2, n))], 1)
 
 
-def train(labelled: DataFrame, *, sample: int = 4000, longest: int = 20_000) -> ToxicityModel:
+def train(labelled: DataFrame, *, sample: int = 2500, longest: int = 6000) -> ToxicityModel:
     """Fit on at most ``sample`` labelled documents (columns ``doc_id``, ``text``, ``toxic``).
 
     The sample is fixed by a hash of the text among those of at most ``longest``
