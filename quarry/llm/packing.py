@@ -31,7 +31,7 @@ PIECE = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
 # White space as the tokenizer sees it: Python's, without the four separators 1C-1F.
 _CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
-_MOST_WORDS = 400_000
+_MOST_WORDS = 1_000_000
 
 
 class WordCache(dict):

@@ -95,13 +95,13 @@ def _begins(t: Tokens) -> np.ndarray:
 def train_tagger(docs: DataFrame, *, sample: int = 2500, longest: int = 6000, around: int = 40) -> ChainCRF:
     """Fit the tagger on pattern matches in ``sample`` documents.
 
-    The sample is fixed by a hash of the text among those of at most ``longest``
-    characters, so that reruns agree.  It learns from the tokens up to ``around``
-    places from a match, or from the middle of a text without one.  All this bounds
-    only the training, not the scan.
+    The sample is fixed by a hash of the ids; texts above ``longest`` characters are
+    left out.  It learns from the tokens up to ``around`` places from a match, or from
+    the middle of a text without one.  All this bounds only the training, not the scan.
     """
-    rows = (docs.select(F.col("text").alias("t")).where(F.length("t") <= longest)
-            .select("t", F.xxhash64("t").alias("h")).orderBy("h").limit(sample).collect())
+    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    rows = (docs.select("doc_id", "text").where(F.length("text") <= longest).join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id").agg(F.min("text").alias("t")).collect())
     texts = sorted({r.t for r in rows})
     t = Tokens(pa.array(texts, pa.string()), marks=True)
     state, used = np.zeros(len(t), np.int64), np.zeros(len(t), bool)

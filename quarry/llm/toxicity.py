@@ -94,15 +94,16 @@ def _evidence(t: Tokens, toxic: np.ndarray) -> np.ndarray:
     return np.stack([most, np.log1p(np.bincount(t.doc, toxic ** 2, n))], 1)
 
 
-def train(labelled: DataFrame, *, sample: int = 2500, longest: int = 6000) -> ToxicityModel:
-    """Fit on at most ``sample`` labelled documents (columns ``doc_id``, ``text``, ``toxic``).
+def train(docs: DataFrame, labels: DataFrame, *, sample: int = 2500, longest: int = 6000) -> ToxicityModel:
+    """Fit on ``docs`` (``doc_id``, ``text``) by ``labels`` (``doc_id``, ``toxic``).
 
-    The sample is fixed by a hash of the text among those of at most ``longest``
-    characters; rows without a label are left out.  It bounds only the training.
+    Takes part: at most ``sample`` labelled ids, fixed by a hash, and of these the
+    texts of at most ``longest`` characters.  This bounds only the training.
     """
-    rows = (labelled.where(F.col("toxic").isNotNull() & (F.length("text") <= longest))
-            .select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("h"))
-            .orderBy("h", "toxic").limit(sample).collect())
+    marked = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    rows = (docs.select("doc_id", "text").where(F.length("text") <= longest).join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")).collect())
     label = dict(sorted((r.text, r.toxic) for r in rows))
     t = Tokens(pa.array(list(label), pa.string()), marks=False)
     y = np.array(list(label.values()), float)
@@ -155,9 +156,7 @@ def held_out(doc_id: F.Column) -> F.Column:
 
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on the labelled documents outside the held-out fifth."""
-    marked = (labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    return train(docs.select("doc_id", "text").join(marked, "doc_id"))
+    return train(docs, labels.where(~held_out(F.col("doc_id"))))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
