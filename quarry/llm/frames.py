@@ -43,7 +43,27 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
     Later steps read files that outlive any executor instead of repeating the work.
     """
-    spark: SparkSession = df.sparkSession
-    path = new_run_folder(spark, name)
+    return _written(df, new_run_folder(df.sparkSession, name))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Workspace:
+    """Staged tables that are only needed until a result is written; leaving removes them."""
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark, self.folder, self.tables = spark, new_run_folder(spark, name), 0
+
+    def staged(self, df: DataFrame) -> DataFrame:
+        self.tables += 1
+        return _written(df, f"{self.folder}/{self.tables}")
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)

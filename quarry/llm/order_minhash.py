@@ -5,8 +5,8 @@ before.  For each of many hash functions the two shingles with the smallest hash
 are taken in text order; two texts agree on such a sample about as often as the
 square of their similarity, and only if they hold the shingles in the same order.
 Several samples together make a band key.  Texts that share a key are candidates:
-each is aligned with leaders of its key, round by round, until every candidate has
-found a partner or has been a leader itself.  No round forms all pairs of a key.
+each is aligned with leaders of its key, round by round, until all texts of the key
+are connected or have been leaders themselves.  No round forms all pairs of a key.
 
 Similarity is the length of the best banded alignment of the two shingle sequences
 over the shingles of both, so it equals Jaccard similarity where the order agrees.
@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.llm.components import components
-from quarry.llm.frames import map_texts, staged
+from quarry.llm.frames import Workspace, map_texts
 from quarry.llm.tokens import Tokens, mix
 
 WORDS = 5
@@ -128,45 +128,66 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["id", "leader"]).filter(pa.array(good, pa.bool_()))
 
 
-def links(texts: DataFrame) -> DataFrame:
-    """Similar pairs ``id``, ``leader`` among ``texts`` (``id``, ``n``, ``keys``, ``shingles``)."""
-    members = staged(texts.select("id", "n", F.posexplode("keys").alias("band", "key")), "members")
+def _relabelled(labels: DataFrame, found: DataFrame) -> DataFrame:
+    """``labels`` (``id``, ``label``) lowered to the least label among linked documents."""
+    both = found.unionByName(found.select(F.col("leader").alias("id"), F.col("id").alias("leader")))
+    near = both.join(labels.withColumnRenamed("id", "leader"), "leader").select("id", "label")
+    return labels.unionByName(near).groupBy("id").agg(F.min("label").alias("label"))
+
+
+def links(texts: DataFrame, work: Workspace) -> DataFrame:
+    """Links ``id``, ``leader`` that connect similar ``texts`` (``id``, ``n``, ``keys``, ``shingles``).
+
+    Labels follow the links found so far: equal labels mean a known connection, which
+    needs no further alignment.
+    """
+    members = texts.select("id", "n", F.posexplode("keys").alias("band", "key"))
     crowded = members.groupBy("band", "key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
-    members = staged(members.join(crowded.select("band", "key"), ["band", "key"]), "members")
-    shared = members.select("id").distinct()
-    sequences = staged(texts.select("id", "shingles").join(shared, "id"), "shingles")
-    found, leaders = None, 1
+    members = work.staged(members.join(crowded.select("band", "key"), ["band", "key"]))
+    sequences = texts.select("id", "shingles")
+    labels = members.select("id", F.col("id").alias("label")).distinct()
+    rounds, leaders = [], 1
     while members.limit(1).count():
+        sequences = work.staged(sequences.join(members.select("id").distinct(), "id", "left_semi"))
         # Each round doubles the leaders of a key, so even keys without any similar texts end soon.
         slot = F.pmod(F.xxhash64("band", "id"), F.lit(leaders))
-        chosen = (members.groupBy("band", "key", slot.alias("slot"))
-                  .agg(F.min(F.struct(F.xxhash64("id", "band").alias("order"), "id", "n")).alias("x"))
-                  .select("band", "key", F.col("x.id").alias("leader"), F.col("x.n").alias("leader_n")))
+        known = work.staged(members.join(labels, "id"))
+        chosen = (known.groupBy("band", "key", slot.alias("slot"))
+                  .agg(F.min(F.struct(F.xxhash64("id", "band").alias("order"), "id", "n", "label")).alias("x"))
+                  .select("band", "key", F.col("x.id").alias("leader"), F.col("x.n").alias("leader_n"),
+                          F.col("x.label").alias("leader_label")))
         least, most = F.least("n", "leader_n"), F.greatest("n", "leader_n")
-        pairs = staged(members.join(chosen, ["band", "key"]).where(F.col("id") != F.col("leader"))
-                       .where(least >= SIMILAR * most).select("band", "key", "id", "leader"), "pairs")
-        both = (pairs.select("id", "leader").distinct()
-                .join(sequences, "id").withColumnRenamed("shingles", "left")
+        pairs = (known.join(chosen, ["band", "key"]).where((F.col("label") != F.col("leader_label")) & (least >= SIMILAR * most))
+                 .select(F.greatest("id", "leader").alias("id"), F.least("id", "leader").alias("leader")).distinct())
+        both = (pairs.join(sequences, "id").withColumnRenamed("shingles", "left")
                 .join(sequences.select(F.col("id").alias("leader"), F.col("shingles").alias("right")), "leader"))
-        good = staged(both.select("id", "leader", "left", "right").mapInArrow(_aligned, "id bigint, leader bigint"), "links")
-        found = good if found is None else found.unionByName(good)
-        settled = pairs.join(good, ["id", "leader"]).select("band", "key", "id").unionByName(
-            chosen.select("band", "key", F.col("leader").alias("id")))
-        members = staged(members.join(settled.distinct(), ["band", "key", "id"], "left_anti"), "members")
+        good = work.staged(both.select("id", "leader", "left", "right").mapInArrow(_aligned, "id bigint, leader bigint"))
+        rounds.append(good)
+        labels = work.staged(_relabelled(_relabelled(labels, good), good))
+        # Former leaders have met all others of their key; a key whose members are all connected is done.
+        rest = (known.drop("label").join(chosen.select("band", "key", F.col("leader").alias("id")), ["band", "key", "id"], "left_anti")
+                .join(labels, "id"))
+        mixed = (rest.groupBy("band", "key").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
+                 .select("band", "key"))
+        members = work.staged(rest.drop("label").join(mixed, ["band", "key"]))
         leaders *= 2
-    return found if found is not None else texts.select("id", F.col("id").alias("leader")).limit(0)
+    found = texts.select("id", F.col("id").alias("leader")).where("false")
+    for good in rounds:
+        found = found.unionByName(good)
+    return found
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``class_id`` (smallest id of its near duplicates) and ``kept`` (is that one)."""
-    rows = staged(sketches(docs.select("doc_id", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"),
-                                       "text")), "sketches")
-    same = rows.where("n > 0").groupBy("h1", "h2").agg(F.min("doc_id").alias("id"))
-    named = rows.select("doc_id", "h1", "h2").join(same, ["h1", "h2"], "left")
-    texts = (rows.join(same.withColumnRenamed("id", "doc_id"), ["h1", "h2", "doc_id"], "left_semi")
-             .select(F.col("doc_id").alias("id"), "n", "keys", "shingles"))
-    equal = named.where("doc_id != id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    classes = components(links(texts).select(F.col("id").alias("a"), F.col("leader").alias("b")).unionByName(equal))
+    hashes = F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2")
+    with Workspace(docs.sparkSession, "near-duplicates") as work:
+        rows = work.staged(sketches(docs.select("doc_id", *hashes, "text")))
+        same = rows.where("n > 0").groupBy("h1", "h2").agg(F.min("doc_id").alias("id"))
+        named = rows.select("doc_id", "h1", "h2").join(same, ["h1", "h2"], "left")
+        texts = (rows.join(same.withColumnRenamed("id", "doc_id"), ["h1", "h2", "doc_id"], "left_semi")
+                 .select(F.col("doc_id").alias("id"), "n", "keys", "shingles"))
+        equal = named.where("doc_id != id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
+        classes = components(links(texts, work).select(F.col("id").alias("a"), F.col("leader").alias("b")).unionByName(equal))
     return (docs.select("doc_id").join(classes, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True))))
