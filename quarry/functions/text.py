@@ -10,7 +10,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType
 
 # JSON white space, the characters the reading rules treat as blank.
-OUTER_SPACE = r"^[ \t\n\r]|[ \t\n\r]$"
+OUTER_SPACE = r"^[ \t\n\r]|[ \t\n\r]\z"
 CONTROL = r"[\x00-\x1f]"
 MAX_SAFE_INTEGER = "9007199254740992"
 

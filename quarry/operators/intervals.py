@@ -8,11 +8,18 @@ equi-join on (group, day) followed by the exact range condition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from quarry.session import small
 
 
+def elapsed_seconds(start, end) -> Column:
+    """Seconds between two wall-clock times, with microseconds, in any session time zone."""
+    gap = end - start
+    part = lambda unit: F.extract(F.lit(unit), gap)
+    return ((part("DAY") * 24 + part("HOUR")) * 60 + part("MINUTE")) * 60 + part("SECOND")
+
+
 def assign_to_next_event(rows: DataFrame, events: DataFrame, *, by: str, time: str,
                          event_time: str, event_id: str) -> DataFrame:
     """Attach to each row the first event of its group strictly later than ``time``.
@@ -66,8 +73,7 @@ def overlapping_pairs(spans: DataFrame, *, by: str, key: str, start: str, end: s
         & (F.col("_day") == F.to_date(later))
         & (first_end.isNull() | (first_end > later))
     )
-    overlap = F.when(first_end.isNotNull(), F.floor(
-        F.timestamp_diff("MICROSECOND", later, first_end) / F.lit(1_000_000)).cast("long"))
+    overlap = F.when(first_end.isNotNull(), F.floor(elapsed_seconds(later, first_end)).cast("long"))
     return pairs.select(
         by, f"{key}_a", f"{key}_b", *[f"{c}_a" for c in carry], *[f"{c}_b" for c in carry],
         overlap.alias("overlap_s"))
