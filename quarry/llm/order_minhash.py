@@ -7,6 +7,9 @@ square of their similarity, and only if they hold the shingles in the same order
 Several samples together make a band key.  Texts that share a key are candidates:
 each is aligned with leaders of its key, round by round, until all texts of the key
 are connected or have been leaders themselves.  No round forms all pairs of a key.
+Two bounds that never exclude similar texts spare most alignments in large groups: how
+many shingles of a text any other open text holds too, and how many bits differ between
+parity bitmaps of two texts.
 
 Similarity is the length of the best banded alignment of the two shingle sequences
 over the shingles of both, so it equals Jaccard similarity where the order agrees.
@@ -23,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quarry.llm.components import components
 from quarry.llm.frames import Workspace, map_texts
@@ -32,6 +35,8 @@ from quarry.llm.tokens import Tokens, mix
 WORDS = 5
 SIMILAR = 0.8
 BANDS, PER_BAND = 20, 3
+PARITY_WORDS = 16  # 64-bit words of a text's parity bitmap
+_ROUNDING = 1e-3  # bounds are on whole numbers of shingles
 _PLACE = np.uint64((1 << 24) - 1)
 _LAST = np.uint64(2 ** 64 - 1)
 
@@ -84,7 +89,7 @@ def band_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """Shingle count, band keys and shingle sequence (32-bit hashes) of each text."""
+    """Shingle count, band keys and shingle sequence (32-bit hashes, 16 more bits apart) of each text."""
     def sketch(texts: pa.Array) -> list:
         t = Tokens(texts, marks=False)
         hashes, bounds = shingles(t)
@@ -92,10 +97,11 @@ def sketches(docs: DataFrame) -> DataFrame:
         keys = np.zeros((len(n), BANDS), np.uint64)
         if len(hashes):
             keys[n > 0] = band_keys(hashes, np.append(bounds[:-1][n > 0], bounds[-1]))
-        short = (hashes >> np.uint64(32)).astype("<u4")
-        return [n, list(keys.astype(np.int64)), [short[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]]
+        short, more = (hashes >> np.uint64(32)).astype("<u4"), hashes.astype("<u2")
+        parts = [[x[a:b].tobytes() for a, b in zip(bounds, bounds[1:])] for x in (short, more)]
+        return [n, list(keys.astype(np.int64)), *parts]
 
-    return map_texts(docs, "text", sketch, "n int, keys array<bigint>, shingles binary")
+    return map_texts(docs, "text", sketch, "n int, keys array<bigint>, shingles binary, more binary")
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -128,6 +134,45 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["id", "leader"]).filter(pa.array(good, pa.bool_()))
 
 
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per shingle of ``id``, ``shingles``, ``more``."""
+    for batch in batches:
+        for i, short, more in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
+            hashes = np.frombuffer(short, "<u4").astype(np.int64) << 16 | np.frombuffer(more, "<u2")
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), i)), pa.array(hashes)], ["id", "shingle"])
+
+
+def shared_shingles(texts: DataFrame) -> DataFrame:
+    """``id`` and ``shared``: how many shingles of each text some other of ``texts`` holds too."""
+    single = (texts.select("id", "shingles", "more").mapInArrow(_listed, "id bigint, shingle bigint")
+              .groupBy("shingle").agg(F.count("*").alias("texts"), F.min("id").alias("id")).where("texts = 1"))
+    own = single.groupBy("id").agg(F.count("*").alias("own"))
+    return (texts.select("id", "n").join(own, "id", "left")
+            .select("id", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared")))
+
+
+def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``id``, ``n`` and bitmap of each text: a bit tells if an odd number of shingles fall on it.
+
+    Every shingle that only one of two texts holds changes one bit, so their bitmaps
+    differ in no more bits than the texts do in shingles.
+    """
+    for batch in batches:
+        bits = [np.packbits(np.bincount(np.frombuffer(x, "<u4") % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+                            .astype(np.uint8) & 1).view(np.int64) for x in batch.column(2).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(bits, pa.list_(pa.int64()))],
+                                         ["id", "n", "parity"])
+
+
+def _can_be_similar() -> Column:
+    """Whether the bounds of a text and a leader leave room for a similarity of SIMILAR."""
+    both = F.col("n") + F.col("leader_n")
+    apart = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("leader_parity")[i])) for i in range(PARITY_WORDS)),
+                F.lit(0))
+    return ((F.least("shared", "leader_shared") >= SIMILAR / (1 + SIMILAR) * both - _ROUNDING)
+            & F.coalesce(apart <= (1 - SIMILAR) / (1 + SIMILAR) * both + _ROUNDING, F.lit(True)))
+
+
 def _relabelled(labels: DataFrame, found: DataFrame) -> DataFrame:
     """``labels`` (``id``, ``label``) lowered to the least label among linked documents."""
     both = found.unionByName(found.select(F.col("leader").alias("id"), F.col("id").alias("leader")))
@@ -135,42 +180,52 @@ def _relabelled(labels: DataFrame, found: DataFrame) -> DataFrame:
     return labels.unionByName(near).groupBy("id").agg(F.min("label").alias("label"))
 
 
+def _open(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``members`` with their labels, of keys whose members are not all connected."""
+    known = members.join(labels, "id")
+    keys = (known.groupBy("band", "key").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
+            .select("band", "key"))
+    return known.join(keys, ["band", "key"])
+
+
 def links(texts: DataFrame, work: Workspace) -> DataFrame:
-    """Links ``id``, ``leader`` that connect similar ``texts`` (``id``, ``n``, ``keys``, ``shingles``).
+    """Links ``id``, ``leader`` that connect similar ``texts`` (``id``, ``n`` and more, see ``sketches``).
 
     Labels follow the links found so far: equal labels mean a known connection, which
     needs no further alignment.
     """
-    members = texts.select("id", "n", F.posexplode("keys").alias("band", "key"))
+    members = texts.select("id", F.posexplode("keys").alias("band", "key"), "n", F.col("n").cast("bigint").alias("shared"),
+                           F.lit(None).cast("array<bigint>").alias("parity"))
     crowded = members.groupBy("band", "key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
-    members = work.staged(members.join(crowded.select("band", "key"), ["band", "key"]))
-    sequences = texts.select("id", "shingles")
-    labels = members.select("id", F.col("id").alias("label")).distinct()
+    known = work.staged(members.join(crowded.select("band", "key"), ["band", "key"]).withColumn("label", F.col("id")))
+    labels = known.select("id", "label").distinct()
+    sequences = texts.select("id", "n", "shingles", "more")
     rounds, leaders = [], 1
-    while members.limit(1).count():
-        sequences = work.staged(sequences.join(members.select("id").distinct(), "id", "left_semi"))
-        # Each round doubles the leaders of a key, so even keys without any similar texts end soon.
+    while known.limit(1).count():
+        sequences = work.staged(sequences.join(known.select("id").distinct(), "id", "left_semi"))
+        if len(rounds) == 1:
+            # Most copies are connected by now.  Similar texts share most shingles of both, so others are done.
+            bounds = (sequences.select("id", "n", "shingles").mapInArrow(_parities, "id bigint, n int, parity array<bigint>")
+                      .join(shared_shingles(sequences), "id").where(F.col("shared") >= SIMILAR * F.col("n") - _ROUNDING))
+            known = work.staged(_open(known.select("id", "band", "key").join(bounds, "id"), labels))
+        # More leaders each round, so even keys without any similar texts end soon.  Texts with
+        # few shingles of their own lead, as they are similar to most others.
         slot = F.pmod(F.xxhash64("band", "id"), F.lit(leaders))
-        known = work.staged(members.join(labels, "id"))
-        chosen = (known.groupBy("band", "key", slot.alias("slot"))
-                  .agg(F.min(F.struct(F.xxhash64("id", "band").alias("order"), "id", "n", "label")).alias("x"))
-                  .select("band", "key", F.col("x.id").alias("leader"), F.col("x.n").alias("leader_n"),
-                          F.col("x.label").alias("leader_label")))
-        least, most = F.least("n", "leader_n"), F.greatest("n", "leader_n")
-        pairs = (known.join(chosen, ["band", "key"]).where((F.col("label") != F.col("leader_label")) & (least >= SIMILAR * most))
-                 .select(F.greatest("id", "leader").alias("id"), F.least("id", "leader").alias("leader")).distinct())
-        both = (pairs.join(sequences, "id").withColumnRenamed("shingles", "left")
+        first = F.struct((-F.col("shared") / F.col("n")).alias("own"), F.xxhash64("id", "band").alias("order"))
+        named = ("id", "n", "shared", "parity", "label")
+        chosen = (known.groupBy("band", "key", slot.alias("slot")).agg(F.min_by(F.struct(*named), first).alias("x"))
+                  .select("band", "key", *(F.col(f"x.{c}").alias(f"leader_{c}") for c in named)))
+        pairs = (known.join(chosen, ["band", "key"]).where((F.col("label") != F.col("leader_label")) & _can_be_similar())
+                 .select(F.greatest("id", "leader_id").alias("id"), F.least("id", "leader_id").alias("leader")).distinct())
+        both = (pairs.join(sequences.select("id", F.col("shingles").alias("left")), "id")
                 .join(sequences.select(F.col("id").alias("leader"), F.col("shingles").alias("right")), "leader"))
         good = work.staged(both.select("id", "leader", "left", "right").mapInArrow(_aligned, "id bigint, leader bigint"))
         rounds.append(good)
         labels = work.staged(_relabelled(_relabelled(labels, good), good))
-        # Former leaders have met all others of their key; a key whose members are all connected is done.
-        rest = (known.drop("label").join(chosen.select("band", "key", F.col("leader").alias("id")), ["band", "key", "id"], "left_anti")
-                .join(labels, "id"))
-        mixed = (rest.groupBy("band", "key").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
-                 .select("band", "key"))
-        members = work.staged(rest.drop("label").join(mixed, ["band", "key"]))
-        leaders *= 2
+        # Former leaders have met all others of their key.
+        met = chosen.select("band", "key", F.col("leader_id").alias("id"))
+        known = work.staged(_open(known.drop("label").join(met, ["band", "key", "id"], "left_anti"), labels))
+        leaders *= 4
     found = texts.select("id", F.col("id").alias("leader")).where("false")
     for good in rounds:
         found = found.unionByName(good)
@@ -185,7 +240,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         same = rows.where("n > 0").groupBy("h1", "h2").agg(F.min("doc_id").alias("id"))
         named = rows.select("doc_id", "h1", "h2").join(same, ["h1", "h2"], "left")
         texts = (rows.join(same.withColumnRenamed("id", "doc_id"), ["h1", "h2", "doc_id"], "left_semi")
-                 .select(F.col("doc_id").alias("id"), "n", "keys", "shingles"))
+                 .select(F.col("doc_id").alias("id"), "n", "keys", "shingles", "more"))
         equal = named.where("doc_id != id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
         classes = components(links(texts, work).select(F.col("id").alias("a"), F.col("leader").alias("b")).unionByName(equal))
     return (docs.select("doc_id").join(classes, F.col("doc_id") == F.col("node"), "left")

@@ -92,6 +92,33 @@ def test_near_duplicates_share_a_class(docs):
     assert kept.columns == docs.columns and kept.where("doc_id between 4 and 8").count() == 1
 
 
+def test_large_groups_keep_their_links(spark):
+    """Copies with up to six changed words, and texts around a shared passage, near the limit of similarity."""
+    r = np.random.default_rng(5)
+    base, passage = salad(11, 150).split(), salad(12, 150)
+    texts = []
+    for i in range(120):
+        copy = list(base)
+        for k in r.choice(len(base), i % 7, replace=False):
+            copy[k] = f"w{i}x{k}"
+        texts += [" ".join(copy), f"{salad(100 + i, int(r.integers(4, 50)))} {passage}"]
+    sets = []
+    for text in texts:
+        seen = collections.Counter()
+        words = text.split()
+        for k in range(len(words) - 4):
+            seen[tuple(words[k:k + 5])] += 1
+        sets.append({(s, i) for s, n in seen.items() for i in range(n)})
+    want = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and want[a] != want[b]:
+            low, high = sorted((want[a], want[b]))
+            want = [low if x == high else x for x in want]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.class_id for r in order_minhash.near_duplicates(df).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_mix_meets_targets_and_repeats(docs):
     got = mixing.mixed(docs)
     assert got.columns == docs.columns
