@@ -12,6 +12,8 @@ Null and empty texts have no spans and get the score of a text without toxic wor
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from quarry.llm.crf import BITS, ChainCRF, fit, hashed
 from quarry.llm.frames import map_texts
 from quarry.llm.tokens import Tokens, mix
+from quarry.session import ship_package
 
 # Bytes of the word beginnings that stand for stems.
 STEMS = (5, 7)
@@ -103,8 +106,20 @@ def train(docs: DataFrame, labels: DataFrame, *, sample: int = 2500, longest: in
     marked = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = (docs.select("doc_id", "text").where(F.length("text") <= longest).join(F.broadcast(chosen), "doc_id")
-            .groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")).collect())
-    label = dict(sorted((r.text, r.toxic) for r in rows))
+            .groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")))
+    ship_package(docs.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = [x for b in batches for x in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(_fitted(dict(sorted(pairs))))])], ["model"])
+
+    # The sample is bounded, so one task holds it; the driver only receives the weights.
+    made = rows.select("text", "toxic").coalesce(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(made[0].model) if made else _fitted({})
+
+
+def _fitted(label: dict[str, int]) -> ToxicityModel:
+    """Model of texts and their labels."""
     t = Tokens(pa.array(list(label), pa.string()), marks=False)
     y = np.array(list(label.values()), float)
     if not len(t):
