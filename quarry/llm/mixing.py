@@ -165,6 +165,7 @@ def mixed(docs: DataFrame) -> DataFrame:
     packed = docs.select(F.struct("*").alias("row"), keys[0].alias("tie"), keys[1].alias("tie2"))
     sizes = staged(docs.select("source", _size().alias("size"), keys[0].alias("tie"), keys[1].alias("tie2"))
                    .groupBy("source", "tie", "tie2").agg(F.sum("size").alias("size")), "sizes")
-    taken = _planned(sizes).where("copies > 0").select("tie", "tie2", "copies")
+    # Hashing the narrow side spares sorting, and spilling, the texts.
+    taken = _planned(sizes).where("copies > 0").select("tie", "tie2", "copies").hint("shuffle_hash")
     return (packed.join(taken, ["tie", "tie2"])
             .select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*"))
