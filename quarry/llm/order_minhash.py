@@ -147,8 +147,10 @@ def shared_shingles(texts: DataFrame) -> DataFrame:
     single = (texts.select("id", "shingles", "more").mapInArrow(_listed, "id bigint, shingle bigint")
               .groupBy("shingle").agg(F.count("*").alias("texts"), F.min("id").alias("id")).where("texts = 1"))
     own = single.groupBy("id").agg(F.count("*").alias("own"))
-    return (texts.select("id", "n").join(own, "id", "left")
-            .select("id", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared")))
+    # An id with several texts has no bound, as its counts cannot be told apart.
+    sizes = texts.groupBy("id").agg(F.max("n").alias("n"), F.count("*").alias("texts"))
+    return sizes.join(own, "id", "left").select(
+        "id", F.when(F.col("texts") == 1, F.col("n") - F.coalesce("own", F.lit(0))).otherwise(F.col("n")).alias("shared"))
 
 
 def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,8 +190,10 @@ def _open(members: DataFrame, labels: DataFrame) -> DataFrame:
     return known.join(keys, ["band", "key"])
 
 
-def links(texts: DataFrame, work: Workspace) -> DataFrame:
-    """Links ``id``, ``leader`` that connect similar ``texts`` (``id``, ``n`` and more, see ``sketches``).
+def links(texts: DataFrame, sequences: DataFrame, work: Workspace) -> DataFrame:
+    """Links ``id``, ``leader`` that connect similar ``texts`` (``id``, ``n``, ``keys``).
+
+    ``sequences`` (``id``, ``n``, ``shingles``, ``more``) may hold further rows.
 
     Labels follow the links found so far: equal labels mean a known connection, which
     needs no further alignment.
@@ -199,7 +203,6 @@ def links(texts: DataFrame, work: Workspace) -> DataFrame:
     crowded = members.groupBy("band", "key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
     known = work.staged(members.join(crowded.select("band", "key"), ["band", "key"]).withColumn("label", F.col("id")))
     labels = known.select("id", "label").distinct()
-    sequences = texts.select("id", "n", "shingles", "more")
     rounds, leaders = [], 1
     while known.limit(1).count():
         sequences = work.staged(sequences.join(known.select("id").distinct(), "id", "left_semi"))
@@ -240,9 +243,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         same = rows.where("n > 0").groupBy("h1", "h2").agg(F.min("doc_id").alias("id"))
         named = rows.select("doc_id", "h1", "h2").join(same, ["h1", "h2"], "left")
         texts = (rows.join(same.withColumnRenamed("id", "doc_id"), ["h1", "h2", "doc_id"], "left_semi")
-                 .select(F.col("doc_id").alias("id"), "n", "keys", "shingles", "more"))
+                 .select(F.col("doc_id").alias("id"), "n", "keys"))
+        sequences = rows.select(F.col("doc_id").alias("id"), "n", "shingles", "more")
         equal = named.where("doc_id != id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-        classes = components(links(texts, work).select(F.col("id").alias("a"), F.col("leader").alias("b")).unionByName(equal))
+        classes = components(links(texts, sequences, work).select(F.col("id").alias("a"), F.col("leader").alias("b")).unionByName(equal))
     return (docs.select("doc_id").join(classes, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True))))
@@ -255,5 +259,5 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each class of near duplicates, with all columns; rows without an id stay."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
+    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct().hint("shuffle_hash")
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
