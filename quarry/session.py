@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 # Config tables (jobs, run logs, catalog declarations) are broadcast only below this
 # many rows; above it the join falls back to a shuffle that Spark plans itself.
 BROADCAST_ROW_LIMIT = 200_000
+# Folder under the shared root that holds what single runs write.
+RUN_FOLDERS = "quarry-runs"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,7 +35,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A folder under the shared root that no earlier call has used."""
-    return f"{shared_root(spark)}/quarry-runs/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_root(spark)}/{RUN_FOLDERS}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.session import RUN_FOLDERS
+
 CODECS = {"snappy": "snappy", "gzip": "gzip", "none": "none", "uncompressed": "none"}
 FOOTER_NAMES = {"snappy": "SNAPPY", "gzip": "GZIP", "none": "UNCOMPRESSED"}
 
@@ -42,13 +45,23 @@ def write_parquet(df: DataFrame, path: str, *, codec: str = "snappy", mode: str
     writer.parquet(path)
 
 
+def plain_path(path: str) -> str:
+    """Path without its local scheme and closing slashes, for comparing locations."""
+    return re.sub("^file:/+", "/", path).rstrip("/")
+
+
+def location_of(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return plain_path(rows[0].data_type) if rows else ""
+
+
 def register_table(spark: SparkSession, database: str, table: str, columns: list[Column],
                    location: str, *, provider: str = "parquet", database_location: str | None = None) -> str:
     """Create the database if missing and (re)register an external table at ``location``.
 
     Columns are declared in the given order; partition columns go to PARTITIONED BY.
-    An existing registration is replaced only if it is an external table, so no
-    managed data is ever dropped.
+    An existing registration is replaced only if it is an external table at the same
+    location or in a scratch folder of an earlier run; any other keeps its place.
     """
     db_sql = f"CREATE DATABASE IF NOT EXISTS {quote(database)}"
     if database_location:
@@ -59,6 +72,9 @@ def register_table(spark: SparkSession, database: str, table: str, columns: list
         kind = spark.catalog.getTable(name).tableType
         if kind != "EXTERNAL":
             raise ValueError(f"{database}.{table} exists as a {kind} table; not replacing it")
+        current = location_of(spark, name)
+        if current != plain_path(location) and f"/{RUN_FOLDERS}/" not in current:
+            raise ValueError(f"{database}.{table} is registered at {current}; not moving it to {location}")
         spark.sql(f"DROP TABLE {name}")
     cols = ", ".join(f"{quote(c.name)} {c.data_type}" for c in columns)
     parts = [quote(c.name) for c in columns if c.is_partition]
