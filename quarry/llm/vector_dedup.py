@@ -1,10 +1,12 @@
 """Near-duplicate embeddings by a pivot-permutation index.
 
-Every vector is described by its nearest reference points (pivots) in order.  An
-inverted list per label and pivot holds the vectors that name it; vectors that share
-enough pivots are candidates, and their cosine in double precision decides.  Long
-lists are cut into blocks that are compared two by two in tasks of bounded size.  A
-pair found in several lists counts in the one of its first shared pivot.
+Every vector is described by its nearest reference points (pivots).  An inverted list
+per label and pivot holds the vectors that name it; vectors that share a pivot are
+candidates, and their cosine in double precision decides.  No two pivots lie close
+together: a dense group would otherwise supply many, and its members name different
+ones.  Long lists are cut into blocks that are compared two by two in tasks of bounded
+size.  A pair found in several lists counts in the one of its first shared pivot, so
+a large group that shares an earlier pivot is not compared with itself again.
 
 Vectors without a label or an id, and null, zero or non-finite ones, link with
 nothing.  Identical vectors of a label enter the index once, with their number.
@@ -25,18 +27,30 @@ from quarry.session import ship_package
 
 SIMILAR = 0.98
 NAMED = 8            # pivots that describe a vector
-SHARED = 2           # of these, pivots that candidates share at least
-PIVOTS = (64, 2048)  # least and most reference points
-PER_PIVOT = 250      # vectors per reference point aimed at
-BLOCK = 1000
+PIVOTS = (64, 2048)  # least and most vectors sampled for reference points
+PER_PIVOT = 250      # vectors per sampled one
+APART = 0.8          # cosine that two reference points stay below
+BLOCK = (1000, 8000)  # vectors in a block of short and of very long lists
+PAIRS = 1 << 20      # pairs compared at a time
 
 
 def pivots(vectors: DataFrame, n: int) -> np.ndarray:
-    """Reference points: a bounded sample of the vectors, fixed by a hash, scaled to length one."""
+    """Reference points of length one: a bounded sample, fixed by a hash, without those close to another.
+
+    Points that stand for the most sampled vectors come first.
+    """
     count = int(np.clip(n // PER_PIVOT, *PIVOTS))
     rows = vectors.select("vector", F.xxhash64("vector").alias("h")).orderBy("h").limit(count).collect()
     points = np.array([r.vector for r in rows], float)
-    return points / np.linalg.norm(points, axis=1, keepdims=True)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    chosen, sizes = [], []
+    while len(points):
+        near = points @ points[0] >= APART
+        near[0] = True
+        chosen.append(points[0])
+        sizes.append(near.sum())
+        points = points[~near]
+    return np.array(chosen)[np.argsort(-np.array(sizes), kind="stable")]
 
 
 def _nearest(points: np.ndarray) -> Callable:
@@ -73,22 +87,56 @@ def _compare(key: tuple, rows: pa.Table) -> pa.Table:
     v /= np.linalg.norm(v, axis=1, keepdims=True)
     named = matrix(rows["pivots"]).astype(int)
     block, copies = rows["block"].to_numpy(), rows["copies"].to_numpy()
-    inside = np.zeros((len(v), named.max() + 1), np.float32)
-    np.put_along_axis(inside, named, 1, 1)
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    shared = inside[left] @ inside[right].T >= SHARED
-    shared &= inside[left, :pivot] @ inside[right, :pivot].T == 0
-    a, b = np.nonzero(shared & (v[left] @ v[right].T >= SIMILAR))
-    a, b = left[a], right[b]
-    if low == high:
-        a, b = a[a < b], b[a < b]
-    partners = np.bincount(a, copies[b], len(v)) + np.bincount(b, copies[a], len(v))
-    root = _roots(len(v), a, b)
+    earlier = np.where(named < pivot, named, -1)
+    partners, joined = np.zeros(len(v)), []
+    step = max(1, PAIRS // max(1, len(right)))
+    for at in range(0, len(left), step):
+        a, b = np.nonzero(v[left[at:at + step]] @ v[right].T >= SIMILAR)
+        a, b = left[at:at + step][a], right[b]
+        if low == high:
+            a, b = a[a < b], b[a < b]
+        if pivot:
+            ours, theirs = earlier[a], earlier[b]
+            counted = np.zeros(len(a), bool)
+            for k in range(ours.shape[1]):
+                counted |= ((ours[:, k:k + 1] == theirs) & (theirs >= 0)).any(1)
+            a, b = a[~counted], b[~counted]
+        partners += np.bincount(a, copies[b], len(v)) + np.bincount(b, copies[a], len(v))
+        root = _roots(len(v), a, b)
+        on = np.flatnonzero(root != np.arange(len(v)))
+        joined.append((on, root[on]))
+    root = _roots(len(v), *(np.concatenate([np.zeros(0, int), *x]) for x in zip(*joined))) if joined else np.arange(len(v))
     on = np.flatnonzero(partners)
     return pa.table({"h1": rows["h1"].take(on), "h2": rows["h2"].take(on), "id": rows["id"].take(on),
                      "partners": partners[on].astype(np.int64), "root": rows["id"].take(root[on])})
 
 
+def _dealt(lists: DataFrame) -> DataFrame:
+    """Every vector of every list once per pair of blocks (``low``, ``high``) that it takes part in.
+
+    Many vectors of a list that share an earlier pivot get blocks of their own, which
+    meet only the other blocks.
+    """
+    size = F.greatest(F.lit(BLOCK[0]), F.least(F.lit(BLOCK[1]), F.col("n") / 32))
+    owners = (lists.groupBy("label", "pivot", "first").agg(F.count("*").alias("n"))
+              .withColumn("owner", F.when((F.col("first") < F.col("pivot")) & (F.col("n") > BLOCK[0]), F.col("first"))
+                          .otherwise(-1))
+              .groupBy("label", "pivot", "owner").agg(F.sum("n").alias("n"))
+              .select("label", "pivot", F.array_repeat("owner", F.ceil(F.col("n") / size).cast("int")).alias("owners"))
+              .groupBy("label", "pivot").agg(F.flatten(F.sort_array(F.collect_list("owners"))).alias("owners")))
+    owner = F.when(F.array_contains("owners", F.col("first")), F.col("first")).otherwise(-1)
+    own = F.size(F.filter("owners", lambda x: x == F.col("owner")))
+    begin = F.array_position("owners", F.col("owner")) - 1
+    places = F.sequence(F.lit(0), F.size("owners") - 1)
+    others = F.filter(places, lambda i: (F.col("owner") == -1) | (F.get("owners", i) != F.col("owner")))
+    return (lists.join(F.broadcast(owners) if owners.count() <= 200_000 else owners, ["label", "pivot"])
+            .withColumn("owner", owner)
+            .withColumn("block", (begin + F.pmod(F.xxhash64("h1"), own)).cast("int"))
+            .select("*", F.explode(others).alias("other")).drop("owners", "owner", "first")
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+
+
 def linked_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every row of ``vectors``.
 
@@ -108,13 +156,7 @@ def linked_vectors(vectors: DataFrame) -> DataFrame:
         points = pivots(same, same.count())
         described = staged(same.mapInArrow(_nearest(points), same.select("*", F.array(F.lit(0)).alias("pivots")).schema),
                            "described")
-        lists = described.select("*", F.explode("pivots").alias("pivot"))
-        blocks = lists.groupBy("label", "pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-        # A list of b blocks gives every vector to b tasks, one per other block.
-        dealt = (lists.join(F.broadcast(blocks) if blocks.count() <= 200_000 else blocks, ["label", "pivot"])
-                 .withColumn("block", F.pmod(F.xxhash64("h1"), F.col("blocks")).cast("int"))
-                 .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-                 .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+        dealt = _dealt(described.select("*", F.array_min("pivots").alias("first"), F.explode("pivots").alias("pivot")))
         links = (dealt.groupBy("label", "pivot", "low", "high")
                  .applyInArrow(_compare, "h1 bigint, h2 bigint, id bigint, partners bigint, root bigint"))
         found = links if found is None else found.unionByName(links)

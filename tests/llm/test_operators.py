@@ -6,6 +6,7 @@ import itertools
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,6 +184,20 @@ def test_vectors_match_brute_force(spark):
     assert np.allclose([f.score for f in found], np.sort(score)[::-1][:5])
 
 
+def test_large_groups_of_near_vectors_keep_their_links(spark):
+    r = np.random.default_rng(3)
+    v = r.normal(size=(36_000, 64))
+    v[:30_000] = v[0] + r.normal(size=(30_000, 64)) * 0.16
+    x = v.astype("f4").astype(float)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = np.concatenate([(unit[i:i + 1000] @ unit.T >= 0.98).sum(1) for i in range(0, len(x), 1000)]) - 1
+    df = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": list(v.astype("f4")),
+                                         "label": np.ones(len(x), int)}))
+    got = vector_dedup.linked_vectors(df).toPandas().sort_values("vec_id").n_links.to_numpy()
+    assert want.sum() > 1_000_000 and (got <= want).all()
+    assert got.sum() >= 0.999 * want.sum()
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert lines.without_repeated_lines(none).count() == 0
