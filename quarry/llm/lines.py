@@ -61,8 +61,11 @@ class _Run:
         self.held.append(lines)
         if not self.edge and self.n_docs < LEAST_DOCS:
             return lines[:, :0]
-        out, self.held = np.concatenate(self.held, 1), []
-        return out if self.edge else out[:, out[0] != self.top]
+        out = np.concatenate(self.held, 1)
+        # The largest document here may not be the largest next door: its lines stay open.
+        top = (out[0] == self.top) & (not self.edge)
+        self.held = [out[:, top]]
+        return out[:, ~top]
 
     def rest(self) -> np.ndarray:
         return np.concatenate([np.zeros((3, 0), np.int64), *self.held], 1)

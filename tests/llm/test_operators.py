@@ -85,6 +85,13 @@ def test_lines_match_brute_force(docs):
     assert sorted((str(r.doc_id), r.text or "") for r in got.collect()) == want
 
 
+def test_lines_across_partitions_stay_in_one_document(spark):
+    shared = [f"Line {k} stands in every one of these twenty documents." for k in range(6)]
+    df = spark.createDataFrame([(i, "\n".join(shared)) for i in range(20)], "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in lines.without_repeated_lines(df).collect()}
+    assert got == {i: "\n".join(shared) if i == 19 else "" for i in range(20)}
+
+
 def test_near_duplicates_share_a_class(docs):
     got = {r.doc_id: r.class_id for r in order_minhash.near_duplicates(docs).collect()}
     assert all(got[i] == 4 for i in range(4, 9))
