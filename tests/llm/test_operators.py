@@ -170,6 +170,24 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert len({names.permuted(f"{i:04}", "n") for i in range(10_000)}) == 10_000
 
 
+def test_surrogates_find_people_and_phones():
+    # Names and numbers are made up for the test.
+    names = surrogates.Surrogates(b"k")
+    def found(text):
+        return [text[a:b] for a, b, _ in surrogates.entities(text)]
+    assert found("Then Kevin Miller met Anna Li. Anna left, Kevin too.") == ["Kevin Miller", "Anna Li", "Anna", "Kevin"]
+    assert found("Ask Dr. Okonkwo; Okonkwo knows John F. van der Berg.") == ["Okonkwo", "Okonkwo", "John F. van der Berg"]
+    assert found("Kind regards,\nTamsin Oyelaran") == ["Tamsin Oyelaran"] and found("Kind regards,\nThe Team") == []
+    assert found("My name is Zebedee. Anna über alles") == ["Zebedee"]
+    for phone in ("+14155550123", "+33 1 23 45 67 89", "+4915112345678", "+1 (415) 555-0123", "01 23 45 67 89", "415-555-0123"):
+        assert found(f"Call {phone}, now") == [phone]
+        assert names.of("phone", phone) != phone
+    assert names.of("phone", "+14155550123")[:2] == "+1"
+    full = names.of("name", "Anna Li").split(" ")
+    assert full == [names.of("given", "Anna"), names.of("surname", "Li")]
+    assert len({names.given(a + b) for a in ("An", "Le", "Ja", "Ni") for b in ("na", "on", "ne", "ta", "an", "na")}) == 20
+
+
 def test_vectors_match_brute_force(spark):
     r = np.random.default_rng(0)
     v = r.normal(size=(300, 16))
