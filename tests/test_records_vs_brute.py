@@ -3,7 +3,7 @@
 import pytest
 
 import brute
-from conftest import data_dir
+from locations import data_dir
 from quarry.plans import history, records, runs
 
 SCALES = ["sf0.001", "odd"]

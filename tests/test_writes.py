@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from locations import data_dir
 from quarry.plans import records, tables, writes
 
 FOLDER = "sf0.001"
