@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -93,6 +94,16 @@ def register_table(spark: SparkSession, database: str, table: str, columns: list
     return name
 
 
+def swap_rows(spark: SparkSession, name: str, rows: DataFrame, *, codec: str = "snappy") -> None:
+    """Replace an external table's rows: write them beside the old files, then point the table there.
+
+    Readers see either the old rows or the new ones; the old files stay."""
+    location = f"{location_of(spark, name)}-{uuid.uuid4().hex[:8]}"
+    write_parquet(rows, location, codec=codec, mode="errorifexists")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(location)}")
+    sync_table(spark, name)
+
+
 def is_partitioned(spark: SparkSession, name: str) -> bool:
     return any(c.isPartition for c in spark.catalog.listColumns(name))
 

@@ -103,6 +103,6 @@ def test_incremental_ingest_assignment(spark, scale):
         later = [rid for t, rid in starts.get(job, []) if t > v.listed_at]
         if later:
             expected.add((job, later[0], key, pos))
-    df = runs.json_incremental_ingest(spark, folder)
+    df = runs.ingested_rows(spark, folder)
     got = {(r.job_name, r.run_id, r.object_key, r.position) for r in df.collect()}
     assert got == expected

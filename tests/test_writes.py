@@ -35,7 +35,7 @@ def test_backfill_leaves_partitions_as_written(spark):
 def test_compaction_keeps_rows(spark):
     from quarry.plans import runs
     folder = data_dir(FOLDER)
-    before = multiset(runs.json_incremental_ingest(spark, folder), ["job_name", "id", "name"])
+    before = multiset(runs.ingested_rows(spark, folder), ["job_name", "id", "name"])
     after = multiset(writes.small_file_compaction(spark, folder), ["job_name", "id", "name"])
     assert before == after
 
