@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
-from quarry.functions.jsonrecords import SCALAR_TYPES, read_body
+from quarry.functions.jsonrecords import SCALAR_TYPES, read_body, recover_body
 
 MEMBER = StructType([
     StructField("key", StringType()),
@@ -117,7 +117,7 @@ def _columns(results) -> list[pa.Array]:
     ]
 
 
-def _parser(keep: list[str], with_types: bool, with_record: bool, fields):
+def _parser(keep: list[str], with_types: bool, with_record: bool, fields, read):
     wanted = frozenset(fields) if fields is not None else None
 
     def run(batches):
@@ -126,7 +126,7 @@ def _parser(keep: list[str], with_types: bool, with_record: bool, fields):
                 batch = big.slice(offset, ROWS_PER_SLICE)
                 bodies = batch.column("body").to_pylist()
                 layouts = batch.column("multiline").to_pylist()
-                results = [read_body(b, bool(m), with_types, with_record, wanted)
+                results = [read(b, bool(m), with_types, with_record, wanted)
                            for b, m in zip(bodies, layouts)]
                 kept = [batch.column(name) for name in keep]
                 yield pa.RecordBatch.from_arrays(kept + _columns(results),
@@ -152,17 +152,18 @@ def bound_arrow_batches(spark, limit: int = ARROW_BATCH_ROWS) -> None:
 
 
 def parse_objects(df: DataFrame, *, with_types: bool = False, with_record: bool = False,
-                  fields: tuple[str, ...] | None = None) -> DataFrame:
+                  fields: tuple[str, ...] | None = None, recover: bool = False) -> DataFrame:
     """Parse ``body`` under ``multiline``; every other column passes through.
 
     ``fields`` (lower-cased names) limits the members kept per record; counts,
-    validity and duplicate checks always see every member.
+    validity and duplicate checks always see every member.  ``recover`` gives malformed
+    bodies the records that can still be read.
     """
     bound_arrow_batches(df.sparkSession)
     keep_fields = [f for f in df.schema.fields if f.name != "body"]
     schema = StructType(keep_fields + PARSE_FIELDS)
     keep = [f.name for f in keep_fields]
-    return df.mapInArrow(_parser(keep, with_types, with_record, fields), schema)
+    return df.mapInArrow(_parser(keep, with_types, with_record, fields, recover_body if recover else read_body), schema)
 
 
 def explode_records(parsed: DataFrame) -> DataFrame:

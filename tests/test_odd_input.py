@@ -10,9 +10,18 @@ from quarry.functions.text import OUTER_SPACE
 from quarry.operators.intervals import elapsed_seconds
 
 
-@pytest.mark.parametrize("depth", [600, 50_000])
-def test_deep_values_are_kept_out_with_a_reason(depth):
-    deep = '{"id": ' + "[" * depth + "]" * depth + "}"
+@pytest.mark.parametrize("depth", [600, 2_500])
+def test_deep_values_keep_their_text(depth):
+    """Each step is two levels deep."""
+    deep = '{"id": ' + '[{"a": ' * depth + "1.50" + "}]" * depth + "}"
+    for multiline in (True, False):
+        ok, reason, _, records, bad = read_body(deep, multiline, with_types=True, with_record=True)
+        assert (ok, reason, bad, len(records)) == (True, None, [], 1)
+        assert records[0][2] == deep.replace(" ", "") and records[0][3][0][3] == deep[7:-1].replace(" ", "")
+
+
+def test_values_beyond_the_scanner_are_kept_out_with_a_reason():
+    deep = '{"id": ' + "[" * 50_000 + "]" * 50_000 + "}"
     assert read_body(deep, True)[:2] == (False, "too_deep")
     ok, reason, _, records, bad = read_body('{"id": 1}\n' + deep, False)
     assert (ok, reason, len(records), [n for n, _ in bad]) == (False, "bad_lines", 1, [2])
