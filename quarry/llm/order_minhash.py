@@ -31,11 +31,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from quarry.llm.components import components
 from quarry.llm.frames import Workspace, map_texts
 from quarry.llm.tokens import Tokens, mix
+from quarry.session import small
 
 WORDS = 5
 SIMILAR = 0.8
 BANDS, PER_BAND = 20, 3
 PARITY_WORDS = 16  # 64-bit words of a text's parity bitmap
+SMALL_IDS = 1_000_000  # so many ids are sent to all tasks instead of shuffling texts to them
 _ROUNDING = 1e-3  # bounds are on whole numbers of shingles
 _PLACE = np.uint64((1 << 24) - 1)
 _LAST = np.uint64(2 ** 64 - 1)
@@ -205,7 +207,7 @@ def links(texts: DataFrame, sequences: DataFrame, work: Workspace) -> DataFrame:
     labels = known.select("id", "label").distinct()
     rounds, leaders = [], 1
     while known.limit(1).count():
-        sequences = work.staged(sequences.join(known.select("id").distinct(), "id", "left_semi"))
+        sequences = work.staged(sequences.join(small(known.select("id").distinct(), SMALL_IDS), "id", "left_semi"))
         if len(rounds) == 1:
             # Most copies are connected by now.  Similar texts share most shingles of both, so others are done.
             bounds = (sequences.select("id", "n", "shingles").mapInArrow(_parities, "id bigint, n int, parity array<bigint>")
@@ -224,10 +226,11 @@ def links(texts: DataFrame, sequences: DataFrame, work: Workspace) -> DataFrame:
                 .join(sequences.select(F.col("id").alias("leader"), F.col("shingles").alias("right")), "leader"))
         good = work.staged(both.select("id", "leader", "left", "right").mapInArrow(_aligned, "id bigint, leader bigint"))
         rounds.append(good)
-        labels = work.staged(_relabelled(_relabelled(labels, good), good))
-        # Former leaders have met all others of their key.
+        if not good.isEmpty():
+            labels = work.staged(_relabelled(_relabelled(labels, good), good))
+        # Keys that are connected by now are done, and former leaders have met all others of their key.
         met = chosen.select("band", "key", F.col("leader_id").alias("id"))
-        known = work.staged(_open(known.drop("label").join(met, ["band", "key", "id"], "left_anti"), labels))
+        known = work.staged(_open(known.drop("label"), labels).join(met, ["band", "key", "id"], "left_anti"))
         leaders *= 4
     found = texts.select("id", F.col("id").alias("leader")).where("false")
     for good in rounds:
@@ -258,6 +261,14 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each class of near duplicates, with all columns; rows without an id stay."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct().hint("shuffle_hash")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    """One document of each class of near duplicates, with all columns; rows without an id stay.
+
+    Only ids are compared, so texts stay where they are unless very many documents go."""
+    gone = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    kept = docs.join(small(gone, SMALL_IDS), "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    repeated = small(repeated, SMALL_IDS)
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(
+        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
