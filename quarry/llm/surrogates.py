@@ -20,6 +20,7 @@ Null texts stay null; texts without personal data stay as they are.
 from __future__ import annotations
 
 import re
+import secrets
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -98,6 +99,10 @@ SIGNED = re.compile(
 ENTITIES = "array<struct<kind:string,start:bigint,end:bigint,surrogate:string,entity:string>>"
 
 
+# Rounds before and after the change that makes a surrogate differ.
+ROUNDS = 3
+
+
 class Surrogates:
     """Keyed replacements; every method is a one-to-one mapping within a format."""
 
@@ -115,16 +120,27 @@ class Surrogates:
         return out
 
     def permuted(self, text: str, use: str) -> str:
-        """Alternating Feistel rounds over even and odd places; each character keeps its alphabet."""
+        """Another text in which each character keeps its alphabet; no two texts share one.
+
+        Feistel rounds over even and odd places, a change of one character, and the same
+        rounds backwards: as the change is never none, neither is the whole.
+        """
         chars = list(text)
         places = [i for i, c in enumerate(chars) if c in _ALPHABET]
-        for turn in range(6):
-            ours, theirs = places[turn % 2::2], places[1 - turn % 2::2]
-            shift = self._stream(f"{use}:{turn}:{len(text)}:" + "".join(chars[i] for i in theirs), 2 * len(ours))
+
+        def shift(ours: list[int], theirs: list[int], turn: int, sign: int) -> None:
+            by = self._stream(f"{use}:{turn}:{len(text)}:" + "".join(chars[i] for i in theirs), 2 * len(ours))
             for k, i in enumerate(ours):
                 alphabet = _ALPHABET[chars[i]]
-                by = int.from_bytes(shift[2 * k:2 * k + 2], "little")
-                chars[i] = alphabet[(alphabet.index(chars[i]) + by) % len(alphabet)]
+                step = int.from_bytes(by[2 * k:2 * k + 2], "little")
+                step = sign * step if sign else 1 + step % (len(alphabet) - 1)
+                chars[i] = alphabet[(alphabet.index(chars[i]) + step) % len(alphabet)]
+
+        for turn in range(ROUNDS):
+            shift(places[turn % 2::2], places[1 - turn % 2::2], turn, 1)
+        shift(places[:1], places[1:], ROUNDS, 0)
+        for turn in reversed(range(ROUNDS)):
+            shift(places[turn % 2::2], places[1 - turn % 2::2], turn, -1)
         return "".join(chars)
 
     def given(self, name: str) -> str:
@@ -247,8 +263,10 @@ def collisions(found: DataFrame) -> DataFrame:
     return each.groupBy("kind", "surrogate").count().where("count > 1")
 
 
-def with_surrogates(docs: DataFrame, key: bytes = b"quarry") -> DataFrame:
-    """``replace_entities`` under the first key derived from ``key`` that is free of collisions."""
+def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
+    """``replace_entities`` under the first key derived from ``key`` that is free of collisions.
+
+    Whoever has the key can restore the originals, so keep it secret."""
     attempt = 0
     while collisions(replace_entities(docs, key + bytes([attempt]), texts=False)).limit(1).count():
         attempt += 1
@@ -256,6 +274,8 @@ def with_surrogates(docs: DataFrame, key: bytes = b"quarry") -> DataFrame:
 
 
 def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal data replaced, and what was replaced where."""
+    """Every document with its personal data replaced, and what was replaced where.
+
+    Each run has a key of its own that is not kept."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return with_surrogates(docs).withColumn("n_entities", F.size("entities"))
+    return with_surrogates(docs, secrets.token_bytes(32)).withColumn("n_entities", F.size("entities"))

@@ -162,7 +162,8 @@ def test_archives_round_trip(spark, tmp_path):
 
 def test_surrogates_are_distinct_and_consistent(spark):
     text = "Anna Schmidt, a.b@mail.example.com, 4111 1111 1111 1111, 10.0.0.1; Schmidt"
-    out = surrogates.with_surrogates(spark.createDataFrame([(1, text), (2, None), (3, "clean")], "doc_id bigint, text string"))
+    out = surrogates.with_surrogates(spark.createDataFrame([(1, text), (2, None), (3, "clean")], "doc_id bigint, text string"),
+                                      b"made up")
     rows = {r.doc_id: r for r in out.collect()}
     assert rows[2].text is None and rows[3].text == "clean" and len(rows[1].entities) == 5
     assert rows[1].text.split(",")[0].split(" ")[1] == rows[1].text.split("; ")[1]
