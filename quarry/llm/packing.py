@@ -46,7 +46,6 @@ class WordCache(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
 
     def __missing__(self, word: str) -> bytes:
         import numpy as np
