@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Observation, SparkSession, functions as F
 
 from quarry.operators.records import explode_records, member_type, parse_objects, text
-from quarry.plans.records import _merge_leaves
+from quarry.operators.schemas import merged_schema
 from quarry.session import new_run_folder
 from quarry.sinks.tables import Column, register_table, sync_table, write_parquet
 from quarry.sources.files import json_files
@@ -46,9 +46,8 @@ def convert_files(spark: SparkSession, source: str, target: str, database: str,
             "object_key", "reason", F.col("bad_lines")).write.mode(mode).parquet(quarantine)
     recs = explode_records(parsed)
     types = recs.select("job_name", F.explode("members").alias("m")).select(
-        "job_name", "m.field", member_type(F.col("m")).alias("dtype")).distinct()
-    before = [(r.path, r.data_type) for r in types.groupBy("job_name").applyInPandas(
-        _merge_leaves, "job_name string, path string, data_type string").orderBy("path").collect()]
+        "job_name", "m.field", member_type(F.col("m")).alias("dtype"))
+    before = [(r.path, r.data_type) for r in merged_schema(types).orderBy("path").collect()]
     stats = parsed.agg(F.count(F.lit(1)).alias("files"), F.sum(F.size("records")).alias("records"),
                        F.count_if(~F.col("body_ok")).alias("bad")).collect()[0]
     obs = Observation("projected")

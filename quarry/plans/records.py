@@ -7,12 +7,11 @@ Arrow-batched tokenizer; all grouping and ranking is Spark SQL.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from quarry.functions.jsonrecords import decode_type, leaf_types, merge_types
 from quarry.functions.text import CONTROL, OUTER_SPACE, beyond_double_precision, not_nfc
 from quarry.operators.records import ID_NAME, kind, member, member_type, text
+from quarry.operators.schemas import merged_schema
 from quarry.sources.landing import LandingZone
 
 PARSE_KEYS = ["job_name", "multiline", "object_id", "object_key"]
@@ -280,27 +279,10 @@ def exact_duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
     return out.where(F.col("n_copies") > 1)
 
 
-def _merge_leaves(pdf: pd.DataFrame) -> pd.DataFrame:
-    fields: dict = {}
-    for field, dtype in zip(pdf["field"], pdf["dtype"]):
-        t = decode_type(dtype)
-        fields[field] = merge_types(fields[field], t) if field in fields else t
-    leaves = leaf_types(("struct", fields))
-    job = pdf["job_name"].iloc[0]
-    return pd.DataFrame({"job_name": [job] * len(leaves), "path": [p for p, _ in leaves],
-                         "data_type": [t for _, t in leaves]})
-
-
 def schema_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Merged schema of all records per job, one row per leaf path.
-
-    Records contribute only their distinct (field, type) pairs, so the per-job
-    merge sees a bounded set however many records share a shape.
-    """
+    """Merged schema of all records per job, one row per leaf path."""
     lz = LandingZone(spark, folder)
-    types = _members_typed(lz).select("job_name", "m.field", member_type(F.col("m")).alias("dtype")).distinct()
-    return types.groupBy("job_name").applyInPandas(
-        _merge_leaves, "job_name string, path string, data_type string")
+    return merged_schema(_members_typed(lz).select("job_name", "m.field", member_type(F.col("m")).alias("dtype")))
 
 
 def _members_typed(lz: LandingZone) -> DataFrame:
