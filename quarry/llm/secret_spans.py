@@ -4,7 +4,10 @@ Patterns find assigned passwords and tokens, access keys and long hexadecimal
 strings.  A linear-chain conditional random field (CRF) then tags the tokens of
 every text as the begin of, inside or outside a secret, from their shape, the
 neighbouring words and how code-like the file is.  It is trained on pattern matches
-in a bounded sample of the same corpus and decoded by Viterbi.
+in a bounded sample of the same corpus and decoded by Viterbi.  So that it also finds
+values whose key no pattern knows, random values are assigned to ordinary words in
+copies of passages of the sample.  Assigned values in the texts that may be secrets but
+match no pattern teach it nothing.
 
 Null and empty texts have no spans.  Repeated rows give repeated results.
 """
@@ -31,11 +34,15 @@ PATTERNS = (
 _LONG_HEX = re.compile(r"[0-9a-f]{24}")
 TAGGED = "tagged"
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
-# A tagged span shorter than this is too short to be a credential.
-LEAST_TAGGED = 12
+# Log-odds of a tagged span against no secret there, from which it counts.
+CONFIDENT = 2.0
 # Digits, capitals and small letters, each counted in 21 bits of its own.
 _COUNTS = np.zeros(256, np.int64)
 _COUNTS[48:58], _COUNTS[65:91], _COUNTS[97:123] = 1, 1 << 21, 1 << 42
+_LETTERS = "abcdefghijklmnopqrstuvwxyz"
+ALPHABETS = [_LETTERS + "0123456789", _LETTERS.upper() + "0123456789", _LETTERS + _LETTERS.upper() + "0123456789",
+             _LETTERS + _LETTERS.upper() + "0123456789_-+/"]
+ASSIGNED = ("{} = {}", "{}={}", "{}: {}", '{} = "{}"', '{}: "{}"', "{}='{}'")
 SPAN = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 
@@ -51,12 +58,17 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, int]]:
     return sorted(found)
 
 
+def _counts(t: Tokens) -> np.ndarray:
+    """Digits, capitals and small letters of each token, packed like ``_COUNTS``."""
+    total = np.zeros(len(t.data) + 1, np.int64)
+    np.cumsum(_COUNTS[t.data], out=total[1:])
+    return total[t.end] - total[t.start]
+
+
 def _features(t: Tokens) -> np.ndarray:
     """Hashed features of each token: shape, neighbours, and both with the file's style."""
     size = t.end - t.start
-    total = np.zeros(len(t.data) + 1, np.int64)
-    np.cumsum(_COUNTS[t.data], out=total[1:])
-    counts = total[t.end] - total[t.start]
+    counts = _counts(t)
     length = np.minimum(np.log2(np.maximum(size, 1)) * 2, 15).astype(np.int64)
     mark = MARKS[t.data[t.start]] * (size == 1)
     shape = length * 256 + mark
@@ -92,8 +104,47 @@ def _begins(t: Tokens) -> np.ndarray:
     return begins
 
 
+def _may_be_secret(t: Tokens) -> np.ndarray:
+    """Tokens with letters and of some length that are assigned to something, in quotes or not."""
+    long = (_counts(t) >> 21 > 0) & (t.end - t.start >= 6)
+    mark = MARKS[t.data[t.start]]
+    before = np.concatenate([[0, 0], mark])
+    one, two = before[1:-1], before[:-2]
+    assigned = np.isin(one, (ord("="), ord(":"))) | np.isin(one, (ord("'"), ord('"'))) & np.isin(two, (ord("="), ord(":")))
+    return long & assigned
+
+
+def _confidence(tagger: ChainCRF, scores: np.ndarray, state: np.ndarray, begins: np.ndarray, opens: np.ndarray,
+                closes: np.ndarray) -> np.ndarray:
+    """Log-odds of each tagged span (first and last token) against the same tokens outside of one."""
+    moves = tagger.moves - tagger.moves[OUTSIDE, OUTSIDE]
+    gain = scores[np.arange(len(state)), state] - scores[:, OUTSIDE].astype(float)
+    gain[1:] += np.where(begins[1:], 0, moves[state[:-1], state[1:]])
+    total = np.concatenate([[0], np.cumsum(gain)])
+    after = np.minimum(closes + 1, len(state) - 1)
+    leaves = (after > closes) & ~begins[after]
+    return total[closes + 1] - total[opens] + np.where(leaves, moves[state[closes], state[after]], 0)
+
+
+def _passage_with_secret(text: str, r: np.random.Generator, around: int) -> tuple[str, tuple[int, int], int]:
+    """A passage of ``text`` where one word is assigned a word and the next a random value.
+
+    Returns the value's place and where the first assignment begins, too.
+    """
+    words = text.split() or ["x"]
+    at = int(r.integers(len(words)))
+    before, after = words[max(0, at - around):at], words[at:at + around]
+    key, other, plain = (words[i] for i in r.integers(len(words), size=3))
+    value = "".join(r.choice(list(ALPHABETS[r.integers(len(ALPHABETS))]), int(r.integers(8, 49))))
+    harmless, secret = (ASSIGNED[i] for i in r.integers(len(ASSIGNED), size=2))
+    lead = "".join(word + " " for word in before)
+    start = lead + " ".join([harmless.format(other, plain), *after[:around // 2], secret[:secret.rindex("{")].format(key)])
+    end = " ".join([secret[secret.rindex("}") + 1:], *after[around // 2:]])
+    return start + value + end, (len(start), len(start) + len(value)), len(lead)
+
+
 def train_tagger(docs: DataFrame, *, sample: int = 2500, longest: int = 6000, around: int = 40) -> ChainCRF:
-    """Fit the tagger on pattern matches in ``sample`` documents.
+    """Fit the tagger on pattern matches, and on random values put into passages, of ``sample`` documents.
 
     The sample is fixed by a hash of the ids; texts above ``longest`` characters are
     left out.  It learns from the tokens up to ``around`` places from a match, or from
@@ -102,23 +153,28 @@ def train_tagger(docs: DataFrame, *, sample: int = 2500, longest: int = 6000, ar
     chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = (docs.select("doc_id", "text").where(F.length("text") <= longest).join(F.broadcast(chosen), "doc_id")
             .groupBy("doc_id").agg(F.min("text").alias("t")).collect())
-    texts = sorted({r.t for r in rows})
-    t = Tokens(pa.array(texts, pa.string()), marks=True)
+    r = np.random.default_rng(0)
+    known = [(x, [(value, end) for _, _, end, value in pattern_spans(x)]) for x in sorted({row.t for row in rows})]
+    made = [_passage_with_secret(x, r, around // 2) for x, _ in known]
+    t = Tokens(pa.array([x[0] for x in known + made], pa.string()), marks=True)
     state, used = np.zeros(len(t), np.int64), np.zeros(len(t), bool)
-    at = t.code_points(t.start, t.doc) if len(t) else t.start
-    for d, text in enumerate(texts):
+    if not len(t):
+        return fit(np.zeros((0, 7), int), state, used, 3)
+    at, unsure = t.code_points(t.start, t.doc), _may_be_secret(t)
+    for d, (_, _, begin) in enumerate(made, len(known)):
+        a = t.first[d] + np.searchsorted(at[t.first[d]:t.first[d + 1]], begin)
+        unsure[a:a + 5] = False
+    for d, (_, spans) in enumerate(known + [(x, [place]) for x, place, _ in made]):
         low, high = t.first[d], t.first[d + 1]
-        spans = pattern_spans(text)
-        for _, _, end, value in spans:
+        for value, end in spans:
             a, b = low + np.searchsorted(at[low:high], (value, end))
             state[a:b] = INSIDE
             state[a:a + 1] = BEGIN
             used[max(low, a - around):min(high, b + around)] = True
         if not spans:
             used[max(low, (low + high) // 2 - around):min(high, (low + high) // 2 + around)] = True
-    kept = np.flatnonzero(used)
-    features = _features(t)[kept] if len(t) else np.zeros((0, 7), int)
-    return fit(features, state[kept], _begins(t)[kept] | (np.diff(kept, prepend=-2) > 1), 3)
+    kept = np.flatnonzero(used & ((state != OUTSIDE) | ~unsure))
+    return fit(_features(t)[kept], state[kept], _begins(t)[kept] | (np.diff(kept, prepend=-2) > 1), 3)
 
 
 def find_secrets(docs: DataFrame, tagger: ChainCRF) -> DataFrame:
@@ -129,14 +185,15 @@ def find_secrets(docs: DataFrame, tagger: ChainCRF) -> DataFrame:
     def scan(texts: pa.Array) -> list:
         t = Tokens(texts, marks=True)
         found = [pattern_spans(x or "") for x in texts.to_pylist()]
-        state = tagger.best(tagger.scores(_features(t)), _begins(t)) if len(t) else np.zeros(0, int)
+        scores, begins = (tagger.scores(_features(t)), _begins(t)) if len(t) else (np.zeros((0, 3)), np.zeros(0, bool))
+        state = tagger.best(scores, begins)
         on = np.flatnonzero(state != OUTSIDE)
         opens = on[(state[on] == BEGIN) | (np.diff(on, prepend=-2) > 1) | (np.diff(t.doc[on], prepend=-1) != 0)]
         closes = on[np.append(np.searchsorted(on, opens)[1:], len(on)) - 1] if len(on) else on
         starts, ends = t.start[opens], t.end[closes]
-        long = ends - starts >= LEAST_TAGGED
-        docs_of = t.doc[opens][long]
-        starts, ends = (t.code_points(x[long], docs_of) for x in (starts, ends))
+        sure = _confidence(tagger, scores, state, begins, opens, closes) >= CONFIDENT if len(on) else np.zeros(0, bool)
+        docs_of = t.doc[opens][sure]
+        starts, ends = (t.code_points(x[sure], docs_of) for x in (starts, ends))
         for d, a, b in zip(docs_of.tolist(), starts.tolist(), ends.tolist(), strict=True):
             if all(b <= s[0] or a >= s[2] for s in found[d] if s[1] < len(PATTERNS)):
                 found[d].append((a, len(PATTERNS), b, a))
